@@ -359,6 +359,11 @@ def city_pair_traffic(enriched: DataFrame) -> DataFrame:
         F.avg("DEPARTURE_DELAY").alias("avg_departure_delay"))
 
 
+# Margin of the strict "above" test: a share equal to mean + k * sd in exact
+# arithmetic must not pass because the deviation's last bit rounded down.
+ANOMALY_MARGIN = 1e-9
+
+
 def disruption_anomaly_days(enriched: DataFrame, k: float = 3.0) -> DataFrame:
     """Airport-days whose cancelled share is more than ``k`` standard deviations above usual.
 
@@ -373,6 +378,7 @@ def disruption_anomaly_days(enriched: DataFrame, k: float = 3.0) -> DataFrame:
         "airport_sd": F.stddev_pop("cancelled_share").over(w),
     })
     return stats.where((F.col("airport_sd") > 0)
-                       & (F.col("cancelled_share") > F.col("airport_mean_share") + F.lit(k) * F.col("airport_sd"))) \
+                       & (F.col("cancelled_share") > F.col("airport_mean_share") + F.lit(k) * F.col("airport_sd")
+                          + F.lit(ANOMALY_MARGIN))) \
         .select("ORIGIN_AIRPORT", "DATE", "flights", "cancelled", "cancelled_share",
                 "airport_mean_share", "airport_sd")

@@ -232,7 +232,7 @@ s AS (SELECT *, avg(cancelled_share) OVER (PARTITION BY ORIGIN_AIRPORT) AS airpo
              stddev_pop(cancelled_share) OVER (PARTITION BY ORIGIN_AIRPORT) AS airport_sd FROM d)
 SELECT ORIGIN_AIRPORT, DATE, CAST(flights AS BIGINT) AS flights, CAST(cancelled AS BIGINT) AS cancelled,
        cancelled_share, airport_mean_share, airport_sd FROM s
-WHERE airport_sd > 0 AND cancelled_share > airport_mean_share + 3 * airport_sd""")
+WHERE airport_sd > 0 AND cancelled_share > airport_mean_share + 3 * airport_sd + 1e-9""")
 ROUTE_DISTANCE_CHECK_SQL = with_cleaning(
     f"SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, {_CNT} AS flights, min(DISTANCE) AS min_distance, "
     "max(DISTANCE) AS max_distance, "
