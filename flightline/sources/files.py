@@ -45,20 +45,19 @@ def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None,
     """Read one delivered file (or folder of files) as delivered.
 
     Delimited text is read with a header row, every column as text, quoted fields
-    spanning lines (``multiline``) and doubled quotes as escapes.  A missing path
-    raises :class:`InputMissingError` naming it.
+    spanning lines (``multiline``) and doubled quotes as escapes; ``columns`` is
+    accepted for symmetry with typed readers and not needed for text.  A missing
+    path raises :class:`InputMissingError` naming it.
     """
     fmt = fmt or ("csv" if path.rstrip("/").endswith((".csv", ".txt")) else "parquet")
     if not _exists(spark, path):
         raise InputMissingError(f"input not found: {path}")
     try:
         if fmt == "csv":
+            # Without inference every column is read as text under its header name;
+            # the reading rules then give the fixed types by name.
             reader = spark.read.option("header", True).option("multiLine", multiline)
-            reader = reader.option("escape", '"').option("inferSchema", False)
-            if columns is not None:
-                # A fixed all-text schema: no inference pass over the file.
-                reader = reader.option("enforceSchema", False).schema(S.text_schema(columns))
-            df = reader.csv(path)
+            df = reader.option("escape", '"').option("inferSchema", False).csv(path)
         else:
             df = spark.read.parquet(path)
     except Exception as err:  # the reader's own message is kept as the cause
