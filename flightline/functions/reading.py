@@ -17,11 +17,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Accepted spellings, applied to the trimmed text.
+# Accepted spellings, applied to the trimmed text.  The patterns document the
+# grammar; the readers below test it with character whitelists (``translate``)
+# plus a successful cast, which accepts exactly the same strings and is several
+# times cheaper per value than a regular expression.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NAN_TEXT = "NaN"
+_DIGITS = "0123456789"
 
 
 def _text(c: Column | str) -> Column:
@@ -29,11 +33,22 @@ def _text(c: Column | str) -> Column:
     return F.trim(col.cast("string"))
 
 
+def _only(s: Column, chars: str) -> Column:
+    """True when every character of ``s`` is one of ``chars``."""
+    return F.translate(s, chars, "") == F.lit("")
+
+
 def read_double(c: Column | str) -> Column:
-    """Decimal text to double; ``NaN`` stays NaN; anything else is null."""
+    """Decimal text to double; ``NaN`` stays NaN; anything else is null.
+
+    Digits, signs, one point and an exponent are the only characters allowed;
+    within them the cast accepts exactly the decimal grammar above (it rejects
+    misplaced signs, points or exponents), so words such as ``Infinity`` and
+    suffixed or hexadecimal forms stay null.
+    """
     s = _text(c)
     return (
-        F.when(s.rlike(DECIMAL_PATTERN), s.try_cast(T.DoubleType()))
+        F.when(_only(s, _DIGITS + "+-.eE"), s.try_cast(T.DoubleType()))
         .when(s == F.lit(NAN_TEXT), F.lit(float("nan")))
         .otherwise(F.lit(None).cast(T.DoubleType()))
     )
@@ -42,18 +57,18 @@ def read_double(c: Column | str) -> Column:
 def read_int(c: Column | str) -> Column:
     """Whole-number text (optionally with a zero fraction) to int; out-of-range is null."""
     s = _text(c)
-    whole = F.regexp_extract(s, r"^([+-]?[0-9]+)", 1)
-    return F.when(s.rlike(WHOLE_PATTERN), whole.try_cast(T.IntegerType())).otherwise(
-        F.lit(None).cast(T.IntegerType())
-    )
+    whole = F.substring_index(s, ".", 1)
+    fraction = F.when(F.instr(s, ".") > 0, F.substring(s, F.instr(s, ".") + 1, 1 << 30)).otherwise(F.lit(""))
+    valid = _only(whole, _DIGITS + "+-") & _only(fraction, "0")
+    return F.when(valid, whole.try_cast(T.IntegerType())).otherwise(F.lit(None).cast(T.IntegerType()))
 
 
 def read_date(c: Column | str) -> Column:
     """``yyyy-MM-dd`` text naming a real calendar date to date; anything else is null."""
     s = _text(c)
-    return F.when(s.rlike(DATE_PATTERN), s.try_cast(T.DateType())).otherwise(
-        F.lit(None).cast(T.DateType())
-    )
+    shaped = ((F.length(s) == 10) & (F.substring(s, 5, 1) == "-") & (F.substring(s, 8, 1) == "-")
+              & (F.translate(s, _DIGITS, "") == F.lit("--")))
+    return F.when(shaped, s.try_cast(T.DateType())).otherwise(F.lit(None).cast(T.DateType()))
 
 
 def read_string(c: Column | str) -> Column:
