@@ -65,15 +65,26 @@ def enrich_flights(clean_flights: DataFrame, clean_airports: DataFrame,
                    clean_airlines: DataFrame) -> DataFrame:
     """The wide enriched flight table (34 columns).
 
-    Three broadcast inner joins, the long-haul flag and the day part.  A flight
-    whose origin, destination or airline code matches no lookup row vanishes;
-    lookup keys are unique, so no join adds rows.
+    Three inner joins against broadcast lookups, then the long-haul flag and
+    the day part.  The airport lookup is size-checked once and the same frame
+    serves both the origin and the destination role, so Spark builds and ships
+    one airport broadcast for the two joins.  A flight whose origin,
+    destination or airline code matches no lookup row vanishes; lookup keys
+    are unique, so no join adds rows.
     """
-    joined = join_airline(join_destination(join_origin(clean_flights, clean_airports), clean_airports),
-                          clean_airlines)
-    joined = joined.withColumnRenamed("AIRLINE", "Airline_Code")
-    joined = joined.withColumns({
+    airports = broadcast_if_bounded(clean_airports)
+    airlines = broadcast_if_bounded(clean_airlines)
+    o, d, a = airports.alias("_o"), airports.alias("_d"), airlines.alias("_a")
+    joined = clean_flights.alias("_f") \
+        .join(o, F.col("_f.ORIGIN_AIRPORT") == F.col("_o.IATA_CODE"), "inner") \
+        .join(d, F.col("_f.DESTINATION_AIRPORT") == F.col("_d.IATA_CODE"), "inner") \
+        .join(a, F.col("_f.AIRLINE") == F.col("_a.IATA_CODE"), "inner")
+    flight_cols = [F.col(f"_f.`{c}`").alias("Airline_Code" if c == "AIRLINE" else c) for c in S.FLIGHT_COLUMNS]
+    role_cols = [F.col(f"_{r[0].lower()}.`{src}`").alias(f"{r}_{alias}")
+                 for r in ("Origin", "Destination") for src, alias in S.AIRPORT_ROLE_FIELDS]
+    airline_cols = [F.col("_a.IATA_CODE").alias("Airline_IATA_CODE"), F.col("_a.AIRLINE").alias("Airline_Name")]
+    out = joined.select(*flight_cols, *role_cols, *airline_cols)
+    return out.withColumns({
         "IS_LONG_HAUL": is_long_haul("DISTANCE"),
         "DAY_PART": day_part("DEPARTURE_HOUR"),
-    })
-    return joined.select(*S.ENRICHED_COLUMNS)
+    }).select(*S.ENRICHED_COLUMNS)
