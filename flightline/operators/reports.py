@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from flightline import schema as S
 from flightline.functions.derived import elapsed_hours, percentage
-from flightline.operators.joins import broadcast_if_bounded
 
 ON_TIME_MINUTES = 15.0
 
@@ -118,28 +117,68 @@ def airline_hours_per_flight(enriched: DataFrame) -> DataFrame:
     """Every operated flight with its airline's total flying hours attached.
 
     The per-airline totals are aggregated first (partial aggregation absorbs a
-    large airline) and broadcast back; there is one row per airline name, so
-    the broadcast is bounded by the airline lookup.
+    large airline) and broadcast back.  The totals hold at most one row per
+    airline code of the airline lookup, whose size the star join already
+    checked, so the broadcast is bounded without counting it again.
     """
     operated = operated_flights(enriched)
     totals = operated.groupBy("Airline_Name").agg(F.sum(flight_hours_column()).alias("hours_in_flights"))
-    return operated.join(broadcast_if_bounded(totals), "Airline_Name", "inner") \
+    return operated.join(F.broadcast(totals), "Airline_Name", "inner") \
         .select(*S.ENRICHED_COLUMNS, "hours_in_flights")
 
 
+with_airline_total_hours = airline_hours_per_flight
+
+
+def rank_day_parts(enriched: DataFrame, direction: str = "early", n: int | None = None) -> DataFrame:
+    """Day parts ranked by early (or late) departures; ``n`` keeps the first rows (a chart's bars)."""
+    ranked = day_part_delay_counts(enriched, direction)
+    return ranked.limit(n) if n is not None else ranked
+
+
+def project_columns(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Narrow a table to the columns a report shows."""
+    return df.select(*cols)
+
+
 def export_order() -> list[Column]:
     """All enriched columns ascending, nulls last: a total order for a reproducible export."""
     return [F.asc_nulls_last(c) for c in S.ENRICHED_COLUMNS]
 
 
-def export_slice(enriched: DataFrame, n: int | None = 10000) -> DataFrame:
+# Number of partitions the export's top-n is merged through before its final merge.
+EXPORT_FAN_IN = 64
+
+
+def first_rows_per_partition(df: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """Keep the first ``n`` rows of every partition under ``order``, without a shuffle.
+
+    Each partition is sorted locally; ``monotonically_increasing_id`` then numbers
+    its rows in that order from ``partition_id << 33``, so the position within the
+    partition is the id minus that offset.
+    """
+    offset = F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    ranked = df.sortWithinPartitions(*order).withColumn("_pos", F.monotonically_increasing_id() - offset)
+    return ranked.where(F.col("_pos") < n).drop("_pos")
+
+
+def export_slice(enriched: DataFrame, n: int | None = 10000, fan_in: int = EXPORT_FAN_IN) -> DataFrame:
     """The first ``n`` enriched rows in the total export order (all rows when ``n`` is None).
 
-    Sort-then-limit plans as a per-partition top-n followed by a merge of at
-    most ``n`` rows per partition, so the cost does not depend on a global sort.
+    A three-level top-n.  A plain sort-then-limit sends the top ``n`` of every
+    partition to one task, ``partitions * n`` rows, which grows with the data.
+    Here every partition first keeps its own top ``n``; those rows are hashed
+    into ``fan_in`` partitions that again keep their top ``n``; the final merge
+    then sees at most ``fan_in * n`` rows.  The global top ``n`` survives every
+    level, and rows equal in all columns are interchangeable, so the result is
+    the multiset a global sort would give.
     """
-    ordered = enriched.orderBy(*export_order())
-    return ordered.limit(n) if n is not None else ordered
+    order = export_order()
+    if n is None:
+        return enriched.orderBy(*order)
+    level1 = first_rows_per_partition(enriched, order, n)
+    level2 = first_rows_per_partition(level1.repartition(fan_in, *S.ENRICHED_COLUMNS), order, n)
+    return level2.orderBy(*order).limit(n)
 
 
 # ---------------------------------------------------------------- wider analytics

@@ -119,3 +119,22 @@ class JdbcTable:
 def typed_like(df: DataFrame, schema) -> DataFrame:
     """Cast the columns read back from a store to ``schema`` (by name, in schema order)."""
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "overwrite",
+               num_partitions: int = 8, batch_size: int = 10_000) -> None:
+    """Write ``df`` to a database table (replaced by default), in parallel batched inserts."""
+    if mode != "overwrite":
+        props = {k: str(v) for k, v in (properties or {}).items()}
+        props.update(batchsize=str(batch_size), numPartitions=str(num_partitions))
+        try:
+            df.write.jdbc(url, table, mode=mode, properties=props)
+        except Exception as err:
+            raise StoreError(f"cannot write table {table}: {err}") from err
+        return
+    JdbcTable(df.sparkSession, url, table, dict(properties or {}), batch_size).replace(df, num_partitions)
+
+
+def read_jdbc_query(spark: SparkSession, url: str, sql: str, table: str, properties: dict | None = None) -> DataFrame:
+    """The result of ``sql``, executed by the database; errors name ``table``."""
+    return JdbcTable(spark, url, table, dict(properties or {})).query(sql)
