@@ -32,16 +32,12 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts of each input at every cleaning and join stage."""
     typed = tables.load_flights(spark, data_dir)
-    distinct = cleaning.dedupe_rows(typed)
-    clean = cleaning.fill_numeric_nulls(cleaning.drop_blank_rows(distinct))
     airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
-    origin = joins.join_origin(clean, airports)
-    destination = joins.join_destination(origin, airports)
-    enriched = joins.join_airline(destination, airlines)
-    stages = Q.flight_funnel_stages(typed, distinct, clean, origin, destination, enriched)
-    stages += Q.dimension_funnel_stages("airports", tables.load_airports(spark, data_dir), airports)
-    stages += Q.dimension_funnel_stages("airlines", tables.load_airlines(spark, data_dir), airlines)
-    return Q.cleaning_funnel(stages)
+    flights = Q.flight_funnel(typed, airports, airlines, broadcast=joins.broadcast_if_bounded)
+    dims = Q.cleaning_funnel(
+        Q.dimension_funnel_stages("airports", tables.load_airports(spark, data_dir), airports)
+        + Q.dimension_funnel_stages("airlines", tables.load_airlines(spark, data_dir), airlines))
+    return flights.unionByName(dims)
 
 
 def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
