@@ -35,9 +35,19 @@ class CatalogTable:
     location: str
 
     def replace(self, df: DataFrame, num_partitions: int | None = None) -> None:
+        """Overwrite the table's files, then register the table over them (or refresh it).
+
+        Writing the files first and registering afterwards also works when an
+        earlier session left files at the location that this session's catalog
+        does not know yet.
+        """
         out = df.repartition(num_partitions) if num_partitions else df
         try:
-            out.write.mode("overwrite").format("parquet").option("path", self.location).saveAsTable(self.table)
+            out.write.mode("overwrite").parquet(self.location)
+            if self.exists():
+                self.spark.catalog.refreshTable(self.table)
+            else:
+                self.spark.catalog.createTable(self.table, path=self.location, source="parquet")
         except Exception as err:
             raise StoreError(f"cannot replace table {self.table}: {err}") from err
 
