@@ -3,9 +3,9 @@
 Flights are first aggregated to distinct routes (a map-side combined
 group-by), so the iterative algorithms below work on the route graph, whose
 size is bounded by the airport lookup, never on the flight rows.  Each
-algorithm is an iteration of joins and group-bys over DataFrames; lineage is
-cut with a reliable ``checkpoint()`` into the session's checkpoint directory
-every few rounds, so a lost executor recomputes at most a few rounds.
+algorithm is an iteration of joins and group-bys over DataFrames; each round's
+state is cut from its lineage with a reliable ``checkpoint()`` into the
+session's checkpoint directory, so a lost executor recomputes at most one round.
 """
 
 from __future__ import annotations
@@ -15,14 +15,11 @@ from pyspark.sql import functions as F
 
 from flightline.session import checkpoint_root
 
-CHECKPOINT_EVERY = 4
 
-
-def _cut(df: DataFrame, spark: SparkSession, round_no: int, every: int = CHECKPOINT_EVERY) -> DataFrame:
-    if round_no % every == 0:
-        checkpoint_root(spark)
-        return df.checkpoint(eager=True)
-    return df
+def _checkpoint(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialise ``df`` into the session's shared checkpoint folder, cutting its lineage."""
+    checkpoint_root(spark)
+    return df.checkpoint(eager=True)
 
 
 def route_counts(enriched: DataFrame) -> DataFrame:
@@ -65,8 +62,8 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
     pairs = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     edges = pairs.select("src", "dst").union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct()
-    edges = _cut(edges, spark, 0, 1)
-    labels = _cut(airport_nodes(routes).select("airport", F.col("airport").alias("label")), spark, 0, 1)
+    edges = _checkpoint(edges, spark)
+    labels = _checkpoint(airport_nodes(routes).select("airport", F.col("airport").alias("label")), spark)
     for round_no in range(1, max_rounds + 1):
         offers = edges.join(labels, edges.src == labels.airport).select(
             F.col("dst").alias("airport"), F.col("label").alias("offer"))
@@ -74,7 +71,7 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
         updated = labels.join(best, "airport", "left").select(
             "airport", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = updated.checkpoint(eager=True) if checkpoint_root(spark) else updated
+        updated = _checkpoint(updated, spark)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -89,18 +86,18 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame, max_
     ``edges`` has ``(src, dst)``; ``source`` is a one-row frame ``(source)``.
     Each round expands the frontier by one hop and keeps nodes not yet seen.
     """
-    edges = _cut(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-                 .distinct(), spark, 0, 1)
+    edges = _checkpoint(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                 .distinct(), spark)
     seen = source.select(F.col("source").alias("airport"), F.lit(0).alias("hops"))
-    seen = _cut(seen, spark, 0, 1)
+    seen = _checkpoint(seen, spark)
     frontier = seen
     for hop in range(1, max_rounds + 1):
         nxt = frontier.join(edges, frontier.airport == edges.src).select(F.col("dst").alias("airport")).distinct()
         nxt = nxt.join(seen, "airport", "left_anti").select("airport", F.lit(hop).alias("hops"))
-        nxt = nxt.checkpoint(eager=True) if checkpoint_root(spark) else nxt
+        nxt = _checkpoint(nxt, spark)
         if nxt.limit(1).count() == 0:
             break
-        seen = _cut(seen.unionByName(nxt), spark, hop, 1)
+        seen = _checkpoint(seen.unionByName(nxt), spark)
         frontier = nxt
     return seen
 
@@ -112,8 +109,8 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
     ``edges`` has ``(src, dst, length)`` with positive lengths.  Each round relaxes
     the edges leaving nodes whose distance improved in the previous round.
     """
-    edges = _cut(edges.select("src", "dst", "length"), spark, 0, 1)
-    dist = _cut(source.select(F.col("source").alias("airport"), F.lit(0.0).alias("miles")), spark, 0, 1)
+    edges = _checkpoint(edges.select("src", "dst", "length"), spark)
+    dist = _checkpoint(source.select(F.col("source").alias("airport"), F.lit(0.0).alias("miles")), spark)
     active = dist
     for round_no in range(1, max_rounds + 1):
         cand = active.join(edges, active.airport == edges.src).select(
@@ -122,12 +119,12 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
         improved = best.join(dist, "airport", "left").where(
             F.col("miles").isNull() | (F.col("cand") < F.col("miles"))) \
             .select("airport", F.col("cand").alias("miles"))
-        improved = improved.checkpoint(eager=True) if checkpoint_root(spark) else improved
+        improved = _checkpoint(improved, spark)
         if improved.limit(1).count() == 0:
             break
         dist = dist.join(improved.withColumnRenamed("miles", "_new"), "airport", "full") \
             .select("airport", F.coalesce("_new", "miles").alias("miles"))
-        dist = _cut(dist, spark, round_no, 1)
+        dist = _checkpoint(dist, spark)
         active = improved
     return dist
 
@@ -142,16 +139,16 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
     the change falls below ``rel_tol``.  Scores are positive and sum to 1.
     """
     nodes = airport_nodes(routes)
-    nodes = _cut(nodes, spark, 0, 1)
+    nodes = _checkpoint(nodes, spark)
     m = nodes.count()
     valid = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out_w = valid.groupBy("src").agg(F.sum("flights").alias("W"))
     trans = valid.join(out_w, "src").select("src", "dst", (F.col("flights") / F.col("W")).alias("p"))
-    trans = _cut(trans, spark, 0, 1)
+    trans = _checkpoint(trans, spark)
     has_out = out_w.select(F.col("src").alias("airport"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "airport", "left").select(
         "airport", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / m).alias("r"))
-    ranks = _cut(ranks, spark, 0, 1)
+    ranks = _checkpoint(ranks, spark)
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = ranks.join(trans, ranks.airport == trans.src).groupBy(F.col("dst").alias("airport")) \
@@ -160,7 +157,7 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
         new_r = F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
         new = ranks.join(flow, "airport", "left").select(
             "airport", "has_out", new_r.alias("r"), (F.abs(new_r - F.col("r")) / new_r).alias("_delta"))
-        new = new.checkpoint(eager=True) if checkpoint_root(spark) else new
+        new = _checkpoint(new, spark)
         stats = new.agg(F.max("_delta"), F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).first()
         ranks = new.drop("_delta")
         dangling = stats[1] or 0.0
