@@ -421,3 +421,42 @@ def disruption_anomaly_days(enriched: DataFrame, k: float = 3.0) -> DataFrame:
                           + F.lit(ANOMALY_MARGIN))) \
         .select("ORIGIN_AIRPORT", "DATE", "flights", "cancelled", "cancelled_share",
                 "airport_mean_share", "airport_sd")
+
+
+def route_on_time_rate(enriched: DataFrame) -> DataFrame:
+    """Per directed route: operated flights and the share arriving less than 15 minutes late."""
+    agg = enriched.where(operated_flag()).groupBy("ORIGIN_AIRPORT", "DESTINATION_AIRPORT").agg(
+        F.count(F.lit(1)).alias("operated"),
+        _count_if(F.col("ARRIVAL_DELAY") < ON_TIME_MINUTES).alias("on_time"))
+    return agg.withColumn("on_time_share", F.col("on_time") / F.col("operated"))
+
+
+def airline_monthly_delay_change(enriched: DataFrame) -> DataFrame:
+    """Per airline and calendar month: mean departure delay and its change from the airline's previous month.
+
+    The previous month is the airline's latest earlier month present; the lag
+    runs over the monthly aggregate, one row per airline and month.
+    """
+    monthly = enriched.where(F.col("DATE").isNotNull()) \
+        .groupBy("Airline_Name", F.trunc("DATE", "month").alias("month")) \
+        .agg(F.count(F.lit(1)).alias("flights"), F.avg("DEPARTURE_DELAY").alias("avg_departure_delay"))
+    w = Window.partitionBy("Airline_Name").orderBy("month")
+    prev = F.lag("avg_departure_delay").over(w)
+    return monthly.select("Airline_Name", "month", "flights", "avg_departure_delay",
+                          prev.alias("previous_avg_departure_delay"),
+                          (F.col("avg_departure_delay") - prev).alias("change"))
+
+
+def late_aircraft_delay_share(enriched: DataFrame) -> DataFrame:
+    """Per departure airport: delay-cause minutes and the share caused by late inbound aircraft.
+
+    A high share means delay arriving with the aircraft from earlier legs, not
+    delay created at the airport itself.  Null when no cause minutes were recorded.
+    """
+    total = F.col(S.DELAY_CAUSES[0])
+    for c in S.DELAY_CAUSES[1:]:
+        total = total + F.col(c)
+    agg = enriched.groupBy("ORIGIN_AIRPORT").agg(
+        F.sum(total).alias("cause_minutes"), F.sum("LATE_AIRCRAFT_DELAY").alias("late_aircraft_minutes"))
+    return agg.withColumn("late_aircraft_share",
+                          F.when(F.col("cause_minutes") > 0, F.col("late_aircraft_minutes") / F.col("cause_minutes")))

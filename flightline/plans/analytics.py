@@ -128,6 +128,21 @@ def route_distance_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.route_distance_check(enrich_flights(spark, data_dir))
 
 
+def route_on_time_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per directed route: operated flights and the share arriving less than 15 minutes late."""
+    return R.route_on_time_rate(enrich_flights(spark, data_dir))
+
+
+def airline_monthly_delay_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per airline and month: mean departure delay and its change from the previous month."""
+    return R.airline_monthly_delay_change(enrich_flights(spark, data_dir))
+
+
+def late_aircraft_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure airport: the share of delay-cause minutes due to late inbound aircraft."""
+    return R.late_aircraft_delay_share(enrich_flights(spark, data_dir))
+
+
 _HOURS = ('CASE WHEN DEPARTURE_HOUR <= ARRIVAL_HOUR THEN ARRIVAL_HOUR - DEPARTURE_HOUR '
           'WHEN DEPARTURE_HOUR > ARRIVAL_HOUR THEN ARRIVAL_HOUR + 24 - DEPARTURE_HOUR END')
 _PCT = "round(CAST({p} AS DOUBLE) / CAST({t} AS DOUBLE) * 100, 2)"
@@ -240,3 +255,21 @@ ROUTE_DISTANCE_CHECK_SQL = with_cleaning(
     "+ cos(radians(any_value(Origin_Latitude))) * cos(radians(any_value(Destination_Latitude))) "
     "* pow(sin(radians(any_value(Destination_Longitude) - any_value(Origin_Longitude)) / 2), 2)))) AS great_circle_miles "
     "FROM enriched GROUP BY 1, 2")
+
+ROUTE_ON_TIME_RATE_SQL = with_cleaning(
+    f"SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, {_CNT} AS operated, "
+    "CAST(count_if(ARRIVAL_DELAY < 15) AS BIGINT) AS on_time, count_if(ARRIVAL_DELAY < 15) / count(*) AS on_time_share "
+    "FROM enriched WHERE CANCELLED = 0 AND DIVERTED = 0 GROUP BY 1, 2")
+AIRLINE_MONTHLY_DELAY_CHANGE_SQL = with_cleaning("""
+, m AS (SELECT Airline_Name, CAST(date_trunc('month', DATE) AS DATE) AS month, CAST(count(*) AS BIGINT) AS flights,
+               avg(DEPARTURE_DELAY) AS avg_departure_delay FROM enriched WHERE DATE IS NOT NULL GROUP BY 1, 2)
+SELECT Airline_Name, month, flights, avg_departure_delay,
+       lag(avg_departure_delay) OVER (PARTITION BY Airline_Name ORDER BY month) AS previous_avg_departure_delay,
+       avg_departure_delay - lag(avg_departure_delay) OVER (PARTITION BY Airline_Name ORDER BY month) AS change
+FROM m""")
+LATE_AIRCRAFT_DELAY_SHARE_SQL = with_cleaning("""
+, a AS (SELECT ORIGIN_AIRPORT,
+               sum(AIR_SYSTEM_DELAY + SECURITY_DELAY + AIRLINE_DELAY + LATE_AIRCRAFT_DELAY + WEATHER_DELAY) AS cause_minutes,
+               sum(LATE_AIRCRAFT_DELAY) AS late_aircraft_minutes FROM enriched GROUP BY 1)
+SELECT ORIGIN_AIRPORT, cause_minutes, late_aircraft_minutes,
+       CASE WHEN cause_minutes > 0 THEN late_aircraft_minutes / cause_minutes END AS late_aircraft_share FROM a""")
