@@ -27,9 +27,18 @@ def dedupe_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def _cheap_first(df: DataFrame, cols: list[str]) -> list[str]:
+    """Text columns first: Spark pushes this test below the typing projection,
+    where a text column's null test is free and a typed column's repeats its
+    parse; with short-circuit evaluation the parse then runs only for the rare
+    rows whose text keys are all missing."""
+    types = {f.name: f.dataType.typeName() for f in df.schema.fields}
+    return sorted(cols, key=lambda c: types.get(c) != "string")
+
+
 def drop_blank_rows(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """Drop a row only when every one of ``cols`` is null; partly empty rows stay."""
-    cols = cols or S.BLANK_TEST_COLUMNS
+    cols = _cheap_first(df, cols or S.BLANK_TEST_COLUMNS)
     return df.where(~F.expr(" AND ".join(f"`{c}` IS NULL" for c in cols)))
 
 

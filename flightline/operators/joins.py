@@ -2,9 +2,10 @@
 
 The lookups are small and their size does not grow with the flights, so they
 are broadcast and the fact table is never shuffled for the join.  The broadcast
-is guarded: :func:`broadcast_if_bounded` counts the lookup first and only hints
-a broadcast below a row bound; above it the join stays a plain equi-join, which
-Spark plans as a shuffle join (with adaptive skew handling).
+is guarded: :func:`broadcast_if_bounded` checks the lookup's size first (the
+size of its input files, or its row count) and only hints a broadcast below a
+bound; above it the join stays a plain equi-join, which Spark plans as a
+shuffle join (with adaptive skew handling).
 """
 
 from __future__ import annotations
@@ -15,20 +16,41 @@ from pyspark.sql import functions as F
 from flightline import schema as S
 from flightline.functions.derived import day_part, is_long_haul
 
-# Largest lookup broadcast to every executor.  A row of the airport lookup is
-# well under 1 KiB, so this bound keeps a broadcast far below the default 8 GiB
-# broadcast limit and the driver's memory.
+# Largest lookup broadcast to every executor.  A lookup read from files is
+# bounded by the size of those files (cleaning only removes rows); a lookup
+# built any other way is bounded by its row count.  Both bounds keep a
+# broadcast far below Spark's broadcast limit and the driver's memory.
+BROADCAST_MAX_INPUT_BYTES = 64 << 20
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_bounded(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only when it has at most ``max_rows`` rows.
-
-    The count is an action on the small side only.  Beyond the bound the frame
-    is returned unhinted and Spark chooses a shuffle join.
+def _input_bytes(df: DataFrame) -> int | None:
+    """Total size of the files ``df`` reads, or None when it reads no files."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    spark = df.sparkSession
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        total += path.getFileSystem(conf).getFileStatus(path).getLen()
+    return total
+
+
+def broadcast_if_bounded(df: DataFrame, max_input_bytes: int = BROADCAST_MAX_INPUT_BYTES,
+                         max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only when its size is proven small.
+
+    A frame read from files is checked by the size of its input files (no job
+    runs); any other frame by counting its rows.  Beyond the bound the frame
+    is returned unhinted and Spark chooses a shuffle join, with adaptive skew
+    handling.
     """
-    rows = df.count()
-    return F.broadcast(df) if rows <= max_rows else df
+    size = _input_bytes(df)
+    small = size <= max_input_bytes if size is not None else df.count() <= max_rows
+    return F.broadcast(df) if small else df
 
 
 def airport_role(airports: DataFrame, prefix: str) -> DataFrame:
