@@ -140,16 +140,23 @@ def exported_airline_hours(spark: SparkSession, data_dir: str, store=None) -> Da
 
 
 def write_enriched_partitioned(spark: SparkSession, data_dir: str, output: str | None = None,
-                               files_per_date: int = 4) -> DataFrame:
+                               num_files: int | None = None, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write the enriched flights as Parquet partitioned by DATE, replacing earlier output.
 
-    Rows are spread over (DATE, salt) before the write, so one date's rows are
-    written by at most ``files_per_date`` tasks and a busy date does not land
-    in a single task.  Returns the folder read back with the enriched schema.
+    Rows are range-partitioned on (DATE, row hash) before the write.  The
+    range boundaries come from a sample, so a date holding a large share of
+    the rows is split over as many tasks as its size needs, while a small date
+    stays in one task and one file; files are further capped at
+    ``max_rows_per_file`` rows.  ``num_files`` defaults to the session's
+    shuffle partition count.  Returns the folder read back with the enriched
+    schema.
     """
     output = output or f"{checkpoint_root(spark)}/enriched_flights_by_date"
+    num_files = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
     enriched = tables.enrich_flights(spark, data_dir)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in S.ENRICHED_COLUMNS]), F.lit(files_per_date))
-    enriched.repartition("DATE", salt).write.mode("overwrite").partitionBy("DATE").parquet(output)
+    row_hash = F.xxhash64(*[F.col(c) for c in S.ENRICHED_COLUMNS]).alias("_h")
+    laid_out = enriched.repartitionByRange(num_files, F.col("DATE"), row_hash)
+    laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file) \
+        .partitionBy("DATE").parquet(output)
     back = spark.read.schema(S.ENRICHED_SCHEMA).parquet(output)
     return back.select(*S.ENRICHED_COLUMNS)
