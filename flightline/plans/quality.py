@@ -7,10 +7,9 @@ the ``*_SQL`` constants state the same results in plain SQL.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flightline import schema as S
-from flightline.operators import cleaning, joins
+from flightline.operators import joins
 from flightline.operators import quality as Q
 from flightline.plans import tables
 from flightline.plans.tables import with_cleaning
