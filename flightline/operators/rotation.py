@@ -75,3 +75,39 @@ def tail_utilization(enriched: DataFrame) -> DataFrame:
         F.count_distinct("DATE").alias("days"),
         F.sum(F.when(op, F.col("DISTANCE"))).alias("distance_miles"),
         F.sum(F.when(op, elapsed_hours("DEPARTURE_HOUR", "ARRIVAL_HOUR"))).alias("flight_hours"))
+
+
+LATE_MINUTES = 15.0
+
+
+def inbound_delay_propagation(enriched: DataFrame) -> DataFrame:
+    """Per departure airport: how much delay aircraft bring in and carry into the next departure.
+
+    Flown flights (neither cancelled nor diverted) with a tail number and date
+    are first aggregated to legs (mean departure and arrival delay per leg).
+    A leg's inbound delay is the largest arrival delay among the same
+    aircraft's legs that day at the largest earlier departure hour.  Per origin
+    airport, over legs with an inbound leg: their count, the mean inbound
+    arrival delay, the mean departure delay, how many arrived late inbound
+    (15 minutes or more), how many of those also departed late, and that
+    share (null when no inbound leg was late).
+    """
+    flown = enriched.where(F.col("TAIL_NUMBER").isNotNull() & F.col("DATE").isNotNull()
+                           & (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
+    legs = flown.groupBy(*LEG_KEYS).agg(F.avg("DEPARTURE_DELAY").alias("_dep"),
+                                        F.avg("ARRIVAL_DELAY").alias("_arr"))
+    same_hour = Window.partitionBy("TAIL_NUMBER", "DATE", "DEPARTURE_HOUR")
+    before = Window.partitionBy("TAIL_NUMBER", "DATE").orderBy("DEPARTURE_HOUR") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    with_inbound = legs.withColumn("_hour_arr", F.max("_arr").over(same_hour)) \
+        .withColumn("_inbound", F.last("_hour_arr").over(before)) \
+        .where(F.col("_inbound").isNotNull())
+    late_in = F.col("_inbound") >= LATE_MINUTES
+    agg = with_inbound.groupBy("ORIGIN_AIRPORT").agg(
+        F.count(F.lit(1)).alias("legs"),
+        F.avg("_inbound").alias("avg_inbound_arrival_delay"),
+        F.avg("_dep").alias("avg_departure_delay"),
+        F.count_if(late_in).cast("bigint").alias("late_inbound"),
+        F.count_if(late_in & (F.col("_dep") >= LATE_MINUTES)).cast("bigint").alias("late_inbound_late_departure"))
+    return agg.withColumn("propagation_rate", F.try_divide(
+        F.col("late_inbound_late_departure").cast("double"), F.col("late_inbound").cast("double")))

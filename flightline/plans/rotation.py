@@ -32,6 +32,11 @@ def delay_by_leg_number(spark: SparkSession, data_dir: str) -> DataFrame:
     return ROT.delay_by_leg_number(enrich_flights(spark, data_dir))
 
 
+def inbound_delay_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per departure airport: delay brought in by the aircraft's previous leg and carried into departure."""
+    return ROT.inbound_delay_propagation(enrich_flights(spark, data_dir))
+
+
 _HOURS = ('CASE WHEN DEPARTURE_HOUR <= ARRIVAL_HOUR THEN ARRIVAL_HOUR - DEPARTURE_HOUR '
           'WHEN DEPARTURE_HOUR > ARRIVAL_HOUR THEN ARRIVAL_HOUR + 24 - DEPARTURE_HOUR END')
 
@@ -65,3 +70,20 @@ FROM enriched e JOIN numbered n ON e.TAIL_NUMBER = n.TAIL_NUMBER AND e.DATE = n.
   AND e.DEPARTURE_HOUR = n.DEPARTURE_HOUR AND e.ORIGIN_AIRPORT = n.ORIGIN_AIRPORT
   AND e.DESTINATION_AIRPORT = n.DESTINATION_AIRPORT
 GROUP BY 1""")
+
+INBOUND_DELAY_PROPAGATION_SQL = with_cleaning("""
+, legs AS (SELECT TAIL_NUMBER, DATE, DEPARTURE_HOUR, ORIGIN_AIRPORT, DESTINATION_AIRPORT,
+                  avg(DEPARTURE_DELAY) AS dep, avg(ARRIVAL_DELAY) AS arr
+           FROM enriched WHERE TAIL_NUMBER IS NOT NULL AND DATE IS NOT NULL AND CANCELLED = 0 AND DIVERTED = 0
+           GROUP BY 1, 2, 3, 4, 5),
+hours AS (SELECT TAIL_NUMBER, DATE, DEPARTURE_HOUR, max(arr) AS hour_arr FROM legs GROUP BY 1, 2, 3),
+inbound AS (
+  SELECT l.*, (SELECT h.hour_arr FROM hours h WHERE h.TAIL_NUMBER = l.TAIL_NUMBER AND h.DATE = l.DATE
+                 AND h.DEPARTURE_HOUR < l.DEPARTURE_HOUR ORDER BY h.DEPARTURE_HOUR DESC LIMIT 1) AS inb
+  FROM legs l)
+SELECT ORIGIN_AIRPORT, CAST(count(*) AS BIGINT) AS legs, avg(inb) AS avg_inbound_arrival_delay,
+       avg(dep) AS avg_departure_delay, CAST(count_if(inb >= 15) AS BIGINT) AS late_inbound,
+       CAST(count_if(inb >= 15 AND dep >= 15) AS BIGINT) AS late_inbound_late_departure,
+       CASE WHEN count_if(inb >= 15) > 0 THEN count_if(inb >= 15 AND dep >= 15) / count_if(inb >= 15) END
+         AS propagation_rate
+FROM inbound WHERE inb IS NOT NULL GROUP BY 1""")
