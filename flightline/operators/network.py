@@ -42,14 +42,19 @@ def busiest_origin(enriched: DataFrame) -> DataFrame:
 
 
 def airline_network_size(enriched: DataFrame) -> DataFrame:
-    """Per airline: distinct airports served and distinct directed routes flown."""
+    """Per airline: distinct airports served and distinct directed routes flown.
+
+    One chain: distinct (airline, route) rows, each emitting its two end
+    airports with the origin end marked; per airline the marks count the
+    routes and an exact distinct count gives the airports.
+    """
     routes = enriched.select("Airline_Name", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT").distinct()
-    n_routes = routes.groupBy("Airline_Name").agg(F.count(F.lit(1)).alias("routes"))
-    ends = routes.select("Airline_Name", F.explode(F.array("ORIGIN_AIRPORT", "DESTINATION_AIRPORT")).alias("a")) \
-        .where(F.col("a").isNotNull()).distinct()
-    n_airports = ends.groupBy("Airline_Name").agg(F.count(F.lit(1)).alias("airports"))
-    return n_routes.join(n_airports, "Airline_Name", "left") \
-        .select("Airline_Name", F.coalesce("airports", F.lit(0)).cast("bigint").alias("airports"), "routes")
+    ends = routes.select("Airline_Name", F.explode(F.array(
+        F.struct(F.col("ORIGIN_AIRPORT").alias("a"), F.lit(1).alias("r")),
+        F.struct(F.col("DESTINATION_AIRPORT").alias("a"), F.lit(0).alias("r")))).alias("e")).select(
+        "Airline_Name", "e.a", "e.r")
+    return ends.groupBy("Airline_Name").agg(
+        F.count_distinct("a").alias("airports"), F.sum("r").cast("bigint").alias("routes"))
 
 
 def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int = 10_000) -> DataFrame:

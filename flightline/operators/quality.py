@@ -71,21 +71,28 @@ def orphan_keys(clean_flights: DataFrame, clean_airports: DataFrame, clean_airli
                 broadcast=None) -> DataFrame:
     """Flight key values matching no lookup code, per role, with how many flights carry each.
 
-    Each role is an anti join against the (broadcast) lookup keys followed by a
-    grouped count; a null value matches nothing and is reported with a null code.
+    One pass over the flights: left joins against the (broadcast) lookup keys
+    flag each role's match, every unmatched role becomes one ``(role, code)``
+    row, and one grouped count (combined map-side) finishes.  A null value
+    matches nothing and is reported with a null code.
     """
     bc = broadcast or (lambda d: d)
-    airport_keys = bc(clean_airports.select(F.col("IATA_CODE").alias("_key")))
-    airline_keys = bc(clean_airlines.select(F.col("IATA_CODE").alias("_key")))
-    parts = []
-    for role, column, keys in [("origin", "ORIGIN_AIRPORT", airport_keys),
-                               ("destination", "DESTINATION_AIRPORT", airport_keys),
-                               ("airline", "AIRLINE", airline_keys)]:
-        unmatched = clean_flights.select(F.col(column).alias("code")) \
-            .join(keys, F.col("code") == F.col("_key"), "left_anti")
-        parts.append(unmatched.groupBy("code").agg(F.count(F.lit(1)).alias("flights"))
-                     .select(F.lit(role).alias("role"), "code", "flights"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    ap = bc(clean_airports.select(F.col("IATA_CODE").alias("_ap")))
+    o, d = ap.alias("_o"), ap.alias("_d")
+    al = bc(clean_airlines.select(F.col("IATA_CODE").alias("_al")))
+    flagged = clean_flights.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "AIRLINE") \
+        .join(o, F.col("ORIGIN_AIRPORT") == F.col("_o._ap"), "left") \
+        .join(d, F.col("DESTINATION_AIRPORT") == F.col("_d._ap"), "left") \
+        .join(al, F.col("AIRLINE") == F.col("_al"), "left")
+
+    def role(name: str, code: str, key: str):
+        return F.when(F.col(key).isNull(), F.struct(F.lit(name).alias("role"), F.col(code).alias("code")))
+
+    misses = F.array(role("origin", "ORIGIN_AIRPORT", "_o._ap"),
+                     role("destination", "DESTINATION_AIRPORT", "_d._ap"),
+                     role("airline", "AIRLINE", "_al"))
+    rows = flagged.select(F.explode(F.filter(misses, lambda m: m.isNotNull())).alias("m")).select("m.*")
+    return rows.groupBy("role", "code").agg(F.count(F.lit(1)).alias("flights"))
 
 
 def duplicate_flight_rows(typed_flights: DataFrame) -> DataFrame:

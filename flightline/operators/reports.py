@@ -276,21 +276,21 @@ def airline_scorecard(enriched: DataFrame) -> DataFrame:
 def airport_scorecard(enriched: DataFrame) -> DataFrame:
     """One row per departure airport: name, departures, cancelled %, mean delay, top airline.
 
-    The top airline comes from a second small aggregate (airport, airline) and
-    is picked with ``min`` of (negated count, name), then joined on the airport
-    code: both sides have at most one row per airport-airline pair.
+    Two chained aggregations and no join: flights are first combined per
+    (airport, airline), then per airport, where the top airline is the
+    ``min`` of (negated count, name), so ties go to the smaller name.
     """
-    base = enriched.groupBy("ORIGIN_AIRPORT", "Origin_Airport_Name").agg(
-        F.count(F.lit(1)).alias("departures"),
-        _count_if(cancelled_flag()).alias("_cancelled"),
-        F.avg("DEPARTURE_DELAY").alias("avg_departure_delay"))
-    carriers = enriched.groupBy("ORIGIN_AIRPORT", "Airline_Name").agg(F.count(F.lit(1)).alias("_n"))
-    top = carriers.groupBy("ORIGIN_AIRPORT").agg(
+    per_carrier = enriched.groupBy("ORIGIN_AIRPORT", "Origin_Airport_Name", "Airline_Name").agg(
+        F.count(F.lit(1)).alias("_n"), _count_if(cancelled_flag()).alias("_c"),
+        F.sum("DEPARTURE_DELAY").alias("_s"))
+    per_airport = per_carrier.groupBy("ORIGIN_AIRPORT", "Origin_Airport_Name").agg(
+        F.sum("_n").cast("bigint").alias("departures"), F.sum("_c").cast("bigint").alias("_cancelled"),
+        F.sum("_s").alias("_delay"),
         F.min(F.struct((-F.col("_n")).alias("neg"), F.col("Airline_Name").alias("name"))).alias("_top"))
-    return base.join(top, "ORIGIN_AIRPORT", "left").select(
+    return per_airport.select(
         "ORIGIN_AIRPORT", "Origin_Airport_Name", "departures",
         percentage("_cancelled", "departures").alias("per_cancelled"),
-        "avg_departure_delay", F.col("_top.name").alias("top_airline"))
+        (F.col("_delay") / F.col("departures")).alias("avg_departure_delay"), F.col("_top.name").alias("top_airline"))
 
 
 def flight_number_performance(enriched: DataFrame) -> DataFrame:
