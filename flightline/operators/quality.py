@@ -206,20 +206,21 @@ def route_distance_check(enriched: DataFrame) -> DataFrame:
 
 def flight_funnel(typed: DataFrame, clean_airports: DataFrame, clean_airlines: DataFrame,
                   broadcast=None) -> DataFrame:
-    """Flight row counts at each cleaning and join stage, from one pass over the distinct rows.
-
-    Distinct rows carry flags: not blank, origin found, destination found,
-    airline found (left joins against the lookup keys, broadcast).  One
-    aggregation counts every stage; the raw count is a separate count of rows.
-    Rows per stage: raw, distinct, non_blank, origin_joined,
-    destination_joined, enriched.
+    """Flight row counts at each cleaning and join stage, from one pass over the flights.
+
+    Typed rows are grouped into distinct rows with their number of copies, so
+    the raw count is the sum of copies and the distinct count the number of
+    groups.  Distinct rows then carry flags: not blank, origin found,
+    destination found, airline found (left joins against the broadcast lookup
+    keys), and one aggregation counts every stage: raw, distinct, non_blank,
+    origin_joined, destination_joined, enriched.
     """
     bc = broadcast or (lambda d: d)
-    distinct = cleaning.dedupe_rows(typed)
+    distinct = typed.groupBy(*[F.col(f"`{c}`") for c in typed.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     ap = bc(clean_airports.select(F.col("IATA_CODE").alias("_ap")))
     o, d = ap.alias("_o"), ap.alias("_d")
     al = bc(clean_airlines.select(F.col("IATA_CODE").alias("_al")))
-    flagged = distinct.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "AIRLINE",
+    flagged = distinct.select("ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "AIRLINE", "_copies",
                               (~cleaning.is_blank()).alias("_keep")) \
         .join(o, F.col("ORIGIN_AIRPORT") == F.col("_o._ap"), "left") \
         .join(d, F.col("DESTINATION_AIRPORT") == F.col("_d._ap"), "left") \
@@ -227,16 +228,15 @@ def flight_funnel(typed: DataFrame, clean_airports: DataFrame, clean_airlines: D
     keep = F.col("_keep")
     has_o, has_d, has_a = F.col("_o._ap").isNotNull(), F.col("_d._ap").isNotNull(), F.col("_al").isNotNull()
     wide = flagged.agg(
+        F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("raw"),
         F.count(F.lit(1)).alias("distinct"),
         F.count_if(keep).cast("bigint").alias("non_blank"),
         F.count_if(keep & has_o).cast("bigint").alias("origin_joined"),
         F.count_if(keep & has_o & has_d).cast("bigint").alias("destination_joined"),
         F.count_if(keep & has_o & has_d & has_a).cast("bigint").alias("enriched"))
-    stages = ["distinct", "non_blank", "origin_joined", "destination_joined", "enriched"]
-    rows = _stack(wide, [["'flights'", _lit_str(st), f"`{st}`"] for st in stages],
+    stages = ["raw", "distinct", "non_blank", "origin_joined", "destination_joined", "enriched"]
+    return _stack(wide, [["'flights'", _lit_str(st), f"`{st}`"] for st in stages],
                   ["table_name", "stage", "row_count"])
-    raw = row_count(typed).select(F.lit("flights").alias("table_name"), F.lit("raw").alias("stage"), "row_count")
-    return raw.unionByName(rows)
 
 
 def dimension_funnel_stages(table_name: str, raw: DataFrame, clean: DataFrame):
