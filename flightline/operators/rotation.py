@@ -23,9 +23,10 @@ def number_legs(legs: DataFrame) -> DataFrame:
     hour (legs at one hour share it); ``previous_destination`` is the smallest
     destination among legs at the largest smaller hour.
     """
-    day = Window.partitionBy("TAIL_NUMBER", "DATE")
-    by_hour = day.orderBy("DEPARTURE_HOUR")
-    same_hour = Window.partitionBy("TAIL_NUMBER", "DATE", "DEPARTURE_HOUR")
+    by_hour = Window.partitionBy("TAIL_NUMBER", "DATE").orderBy("DEPARTURE_HOUR")
+    # Rows at the same hour (a zero-width range) and rows at earlier hours: both
+    # frames share the aircraft-day partitioning, so one shuffle serves all windows.
+    same_hour = by_hour.rangeBetween(0, 0)
     before = by_hour.rangeBetween(Window.unboundedPreceding, -1)
     return legs.withColumn("_hour_min_dest", F.min("DESTINATION_AIRPORT").over(same_hour)) \
         .withColumn("leg_number", F.rank().over(by_hour).cast("int")) \
@@ -96,9 +97,9 @@ def inbound_delay_propagation(enriched: DataFrame) -> DataFrame:
                            & (F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
     legs = flown.groupBy(*LEG_KEYS).agg(F.avg("DEPARTURE_DELAY").alias("_dep"),
                                         F.avg("ARRIVAL_DELAY").alias("_arr"))
-    same_hour = Window.partitionBy("TAIL_NUMBER", "DATE", "DEPARTURE_HOUR")
-    before = Window.partitionBy("TAIL_NUMBER", "DATE").orderBy("DEPARTURE_HOUR") \
-        .rangeBetween(Window.unboundedPreceding, -1)
+    by_hour = Window.partitionBy("TAIL_NUMBER", "DATE").orderBy("DEPARTURE_HOUR")
+    same_hour = by_hour.rangeBetween(0, 0)
+    before = by_hour.rangeBetween(Window.unboundedPreceding, -1)
     with_inbound = legs.withColumn("_hour_arr", F.max("_arr").over(same_hour)) \
         .withColumn("_inbound", F.last("_hour_arr").over(before)) \
         .where(F.col("_inbound").isNotNull())
