@@ -5,7 +5,7 @@ import os
 import pytest
 
 from flightline import schema as S
-from flightline.plans import tables
+from flightline.plans import reports, tables
 from flightline.sources import files
 from flightline.sources.stores import CatalogTable, JdbcTable, StoreError
 from tests.helpers import frame_rows, rows_equal
@@ -60,3 +60,21 @@ def test_catalog_store_replaces(spark, sf_small, scratch):
     store.replace(df)
     store.replace(df)
     assert store.read().count() == df.count()
+
+
+def test_csv_data_folder_matches_parquet(spark, sf_small, scratch):
+    folder = os.path.join(scratch, "csv-folder")
+    for name in ["flights", "airports", "airlines"]:
+        df = files.read_raw(spark, files.table_path(spark, sf_small, name))
+        if name != "flights":
+            # Lookup files arrive with a spaced key header.
+            df = df.withColumnRenamed("IATA_CODE", "IATA CODE")
+        df.write.mode("overwrite").option("header", True).option("escape", '"') \
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False) \
+            .csv(os.path.join(folder, f"{name}.csv"))
+    from_csv = tables.enrich_flights(spark, folder)
+    from_parquet = tables.enrich_flights(spark, sf_small)
+    assert from_csv.schema == from_parquet.schema
+    assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
+    assert rows_equal(frame_rows(reports.top_delayed_airlines(spark, folder)),
+                      frame_rows(reports.top_delayed_airlines(spark, sf_small)), ordered=True)
