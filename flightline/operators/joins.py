@@ -26,17 +26,21 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 def _input_bytes(df: DataFrame) -> int | None:
     """Total size of the files ``df`` reads, or None when it reads no files."""
-    files = df.inputFiles()
-    if not files:
+    try:
+        files = df.inputFiles()
+        if not files:
+            return None
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        total = 0
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            total += path.getFileSystem(conf).getFileStatus(path).getLen()
+        return total
+    except Exception:
+        # No local JVM gateway (a remote client session): fall back to counting rows.
         return None
-    spark = df.sparkSession
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        path = jvm.org.apache.hadoop.fs.Path(f)
-        total += path.getFileSystem(conf).getFileStatus(path).getLen()
-    return total
 
 
 def broadcast_if_bounded(df: DataFrame, max_input_bytes: int = BROADCAST_MAX_INPUT_BYTES,

@@ -24,9 +24,17 @@ _FORMATS = ("parquet", "csv")
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Whether ``path`` exists, asked of the Hadoop file system the session uses.
+
+    Sessions without a local JVM gateway (remote clients) cannot ask; the path
+    is then taken to exist and a missing one surfaces as a read error naming it.
+    """
+    try:
+        jvm = spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        return True
     return bool(fs.exists(hpath))
 
 
