@@ -26,11 +26,13 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+(\.0*)?$"
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 NAN_TEXT = "NaN"
 _DIGITS = "0123456789"
+# Characters removed from both ends before reading a number or a date.
+WHITE_SPACE = " \t\n\r\f\v"
 
 
 def _text(c: Column | str) -> Column:
     col = F.col(c) if isinstance(c, str) else c
-    return F.trim(col.cast("string"))
+    return F.trim(col.cast("string"), F.lit(WHITE_SPACE))
 
 
 def _only(s: Column, chars: str) -> Column:

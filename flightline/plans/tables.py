@@ -55,8 +55,12 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ reference SQL
 
+# Space, tab, line feed, carriage return, form feed and vertical tab.
+_SQL_WHITE_SPACE = "' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)"
+
+
 def _sql_read(name: str, type_name: str) -> str:
-    t = f'trim("{name}")'
+    t = f'trim("{name}", {_SQL_WHITE_SPACE})'
     if type_name == "date":
         return (f"CASE WHEN regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
                 f"THEN TRY_CAST({t} AS DATE) END")

@@ -35,3 +35,15 @@ def test_dates(spark):
 def test_strings_kept_exactly(spark):
     values = [" ab ", "Zürich", "x" * 210, None, "ap1 "]
     assert _apply(spark, read_string, values) == values
+
+
+def test_surrounding_white_space_of_any_kind(spark):
+    assert _apply(spark, read_int, ["\t7\n", "7\r", " \t-3.0 "]) == [7, 7, -3]
+    assert _apply(spark, read_double, ["\t1.5\n", "1 .5", "\t"]) == [1.5, None, None]
+    assert _apply(spark, read_date, ["\n2025-03-14\t"]) == [datetime.date(2025, 3, 14)]
+
+
+def test_cast_only_spellings_are_rejected(spark):
+    assert _apply(spark, read_double, ["7d", "1.0f", "Infinity", "-inf", "0x1p3", "+.5", "-5.", "1.5E-3"]) == \
+        [None, None, None, None, None, 0.5, -5.0, 0.0015]
+    assert _apply(spark, read_int, ["-5.", ".0", "+", "7.0.0", "1e3", "7.00"]) == [-5, None, None, None, None, 7]
