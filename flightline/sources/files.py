@@ -39,13 +39,16 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Locate table ``name`` in ``data_dir`` as Parquet or CSV; error naming the path if absent."""
+    """Locate table ``name`` in ``data_dir``; error naming the path if absent.
+
+    Looks for ``<name>.parquet``, ``<name>.csv`` and then a bare ``<name>``
+    folder of Parquet files, in that order.
+    """
     base = data_dir.rstrip("/")
-    for fmt in _FORMATS:
-        candidate = f"{base}/{name}.{fmt}"
+    for candidate in [f"{base}/{name}.{fmt}" for fmt in _FORMATS] + [f"{base}/{name}"]:
         if _exists(spark, candidate):
             return candidate
-    raise InputMissingError(f"input table '{name}' not found: {base}/{name}.parquet (or .csv)")
+    raise InputMissingError(f"input table '{name}' not found: {base}/{name}.parquet (or .csv, or a folder)")
 
 
 def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None,

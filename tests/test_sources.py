@@ -78,3 +78,12 @@ def test_csv_data_folder_matches_parquet(spark, sf_small, scratch):
     assert from_csv.exceptAll(from_parquet).count() == 0 and from_parquet.exceptAll(from_csv).count() == 0
     assert rows_equal(frame_rows(reports.top_delayed_airlines(spark, folder)),
                       frame_rows(reports.top_delayed_airlines(spark, sf_small)), ordered=True)
+
+
+def test_bare_folder_of_parquet(spark, sf_small, scratch):
+    folder = os.path.join(scratch, "bare-folders")
+    for name in ["flights", "airports", "airlines"]:
+        files.read_raw(spark, files.table_path(spark, sf_small, name)).write.mode("overwrite") \
+            .parquet(os.path.join(folder, name))
+    assert files.table_path(spark, folder, "flights").endswith("/flights")
+    assert tables.enrich_flights(spark, folder).count() == tables.enrich_flights(spark, sf_small).count()
