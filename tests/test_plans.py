@@ -41,3 +41,10 @@ def test_column_pruning_reaches_scan(spark, sf_small):
     df = tables.load_flights(spark, sf_small).select("DATE", "AIRLINE")
     p = plan(df)
     assert "ReadSchema: struct<DATE:string,AIRLINE:string>" in p
+
+
+def test_export_merges_through_bounded_fan_in(spark, sf_small):
+    p = plan(reports.export_slice(spark, sf_small))
+    assert "TakeOrderedAndProject" in p
+    assert p.count("Filter (_pos") == 2
+    assert "Exchange hashpartitioning(DATE" in p

@@ -87,3 +87,14 @@ def test_bare_folder_of_parquet(spark, sf_small, scratch):
             .parquet(os.path.join(folder, name))
     assert files.table_path(spark, folder, "flights").endswith("/flights")
     assert tables.enrich_flights(spark, folder).count() == tables.enrich_flights(spark, sf_small).count()
+
+
+def test_jdbc_options_and_write_errors(spark, sf_small):
+    from flightline.sources.stores import write_jdbc
+    store = JdbcTable(spark, "jdbc:nodriver://localhost/db", "airlines_data", {"user": "reader"}, batch_size=500)
+    props = store._props(numPartitions=4)
+    assert props == {"user": "reader", "numPartitions": "4"}
+    df = tables.clean_airlines(spark, sf_small)
+    # No driver is registered for this URL, so the write fails before any connection is tried.
+    with pytest.raises(StoreError, match="airlines_data"):
+        write_jdbc(df, "jdbc:nodriver://localhost/db", "airlines_data")
