@@ -31,15 +31,25 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, checkpointed) unless the session chose a store.
+def use_disk_backed_state(spark: SparkSession):
+    """Choose RocksDB for streaming state (on local disk, checkpointed) unless the session chose a store.
 
     The deduplication state grows with the distinct rows of the stream, so it
-    must not be held in executor memory.
+    must not be held in executor memory.  Returns the previous setting so the
+    caller can restore it once its query has started; the store a query uses
+    is recorded in its checkpoint.
     """
     current = spark.conf.get(_PROVIDER_KEY, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_PROVIDER_KEY, ROCKSDB_PROVIDER)
+    return current
+
+
+def _restore(spark: SparkSession, previous) -> None:
+    if previous is None:
+        spark.conf.unset(_PROVIDER_KEY)
+    else:
+        spark.conf.set(_PROVIDER_KEY, previous)
 
 
 def read_flight_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
@@ -80,17 +90,20 @@ def enriched_flight_stream(spark: SparkSession, source_dir: str, clean_airports:
     return joins.enrich_flights(clean, clean_airports, clean_airlines)
 
 
-def _run(writer, timeout_s: float | None = None) -> None:
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination(timeout_s)
+def _run(spark: SparkSession, writer, timeout_s: float | None = None) -> None:
+    previous = use_disk_backed_state(spark)
+    try:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination(timeout_s)
+    finally:
+        _restore(spark, previous)
     if query.exception() is not None:
         raise query.exception()
 
 
 def append_to_table(stream: DataFrame, table_path: str, checkpoint: str) -> None:
     """Append every row of the stream to a Parquet table, exactly once, then stop."""
-    use_disk_backed_state(stream.sparkSession)
-    _run(stream.writeStream.format("parquet").outputMode("append")
+    _run(stream.sparkSession, stream.writeStream.format("parquet").outputMode("append")
          .option("path", table_path).option("checkpointLocation", checkpoint))
 
 
@@ -101,12 +114,10 @@ def upsert_by_batch(stream: DataFrame, output: str, checkpoint: str) -> None:
     overwrite, so a replayed batch rewrites its own folder; :func:`latest_rows`
     reads the current result back.
     """
-    use_disk_backed_state(stream.sparkSession)
-
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
 
-    _run(stream.writeStream.outputMode("update").foreachBatch(write_batch)
+    _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
 
 
