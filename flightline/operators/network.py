@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from flightline.session import checkpoint_root
 
 
-def _checkpoint(df: DataFrame, spark: SparkSession) -> DataFrame:
+def checkpoint_frame(df: DataFrame, spark: SparkSession) -> DataFrame:
     """Materialise ``df`` into the session's shared checkpoint folder, cutting its lineage."""
     checkpoint_root(spark)
     return df.checkpoint(eager=True)
@@ -67,8 +67,8 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
     pairs = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     edges = pairs.select("src", "dst").union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct()
-    edges = _checkpoint(edges, spark)
-    labels = _checkpoint(airport_nodes(routes).select("airport", F.col("airport").alias("label")), spark)
+    edges = checkpoint_frame(edges, spark)
+    labels = checkpoint_frame(airport_nodes(routes).select("airport", F.col("airport").alias("label")), spark)
     for round_no in range(1, max_rounds + 1):
         offers = edges.join(labels, edges.src == labels.airport).select(
             F.col("dst").alias("airport"), F.col("label").alias("offer"))
@@ -76,7 +76,7 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
         updated = labels.join(best, "airport", "left").select(
             "airport", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.coalesce(F.col("offer") < F.col("label"), F.lit(False))).alias("_changed"))
-        updated = _checkpoint(updated, spark)
+        updated = checkpoint_frame(updated, spark)
         changed = updated.where("_changed").limit(1).count()
         labels = updated.drop("_changed")
         if changed == 0:
@@ -91,18 +91,18 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame, max_
     ``edges`` has ``(src, dst)``; ``source`` is a one-row frame ``(source)``.
     Each round expands the frontier by one hop and keeps nodes not yet seen.
     """
-    edges = _checkpoint(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    edges = checkpoint_frame(edges.select("src", "dst").where(F.col("src").isNotNull() & F.col("dst").isNotNull())
                  .distinct(), spark)
     seen = source.select(F.col("source").alias("airport"), F.lit(0).alias("hops"))
-    seen = _checkpoint(seen, spark)
+    seen = checkpoint_frame(seen, spark)
     frontier = seen
     for hop in range(1, max_rounds + 1):
         nxt = frontier.join(edges, frontier.airport == edges.src).select(F.col("dst").alias("airport")).distinct()
         nxt = nxt.join(seen, "airport", "left_anti").select("airport", F.lit(hop).alias("hops"))
-        nxt = _checkpoint(nxt, spark)
+        nxt = checkpoint_frame(nxt, spark)
         if nxt.limit(1).count() == 0:
             break
-        seen = _checkpoint(seen.unionByName(nxt), spark)
+        seen = checkpoint_frame(seen.unionByName(nxt), spark)
         frontier = nxt
     return seen
 
@@ -114,8 +114,8 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
     ``edges`` has ``(src, dst, length)`` with positive lengths.  Each round relaxes
     the edges leaving nodes whose distance improved in the previous round.
     """
-    edges = _checkpoint(edges.select("src", "dst", "length"), spark)
-    dist = _checkpoint(source.select(F.col("source").alias("airport"), F.lit(0.0).alias("miles")), spark)
+    edges = checkpoint_frame(edges.select("src", "dst", "length"), spark)
+    dist = checkpoint_frame(source.select(F.col("source").alias("airport"), F.lit(0.0).alias("miles")), spark)
     active = dist
     for round_no in range(1, max_rounds + 1):
         cand = active.join(edges, active.airport == edges.src).select(
@@ -124,12 +124,12 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
         improved = best.join(dist, "airport", "left").where(
             F.col("miles").isNull() | (F.col("cand") < F.col("miles"))) \
             .select("airport", F.col("cand").alias("miles"))
-        improved = _checkpoint(improved, spark)
+        improved = checkpoint_frame(improved, spark)
         if improved.limit(1).count() == 0:
             break
         dist = dist.join(improved.withColumnRenamed("miles", "_new"), "airport", "full") \
             .select("airport", F.coalesce("_new", "miles").alias("miles"))
-        dist = _checkpoint(dist, spark)
+        dist = checkpoint_frame(dist, spark)
         active = improved
     return dist
 
@@ -144,16 +144,16 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
     the change falls below ``rel_tol``.  Scores are positive and sum to 1.
     """
     nodes = airport_nodes(routes)
-    nodes = _checkpoint(nodes, spark)
+    nodes = checkpoint_frame(nodes, spark)
     m = nodes.count()
     valid = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out_w = valid.groupBy("src").agg(F.sum("flights").alias("W"))
     trans = valid.join(out_w, "src").select("src", "dst", (F.col("flights") / F.col("W")).alias("p"))
-    trans = _checkpoint(trans, spark)
+    trans = checkpoint_frame(trans, spark)
     has_out = out_w.select(F.col("src").alias("airport"), F.lit(True).alias("has_out"))
     ranks = nodes.join(has_out, "airport", "left").select(
         "airport", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / m).alias("r"))
-    ranks = _checkpoint(ranks, spark)
+    ranks = checkpoint_frame(ranks, spark)
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
     for _ in range(max_rounds):
         flow = ranks.join(trans, ranks.airport == trans.src).groupBy(F.col("dst").alias("airport")) \
@@ -162,7 +162,7 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
         new_r = F.lit(base) + F.lit(damping) * F.coalesce("flow", F.lit(0.0))
         new = ranks.join(flow, "airport", "left").select(
             "airport", "has_out", new_r.alias("r"), (F.abs(new_r - F.col("r")) / new_r).alias("_delta"))
-        new = _checkpoint(new, spark)
+        new = checkpoint_frame(new, spark)
         stats = new.agg(F.max("_delta"), F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).first()
         ranks = new.drop("_delta")
         dangling = stats[1] or 0.0

@@ -15,10 +15,23 @@ from flightline.operators import network as NET
 from flightline.plans.tables import enrich_flights, with_cleaning
 
 
-def _source_frame(spark: SparkSession, enriched: DataFrame, source: str | None) -> DataFrame:
-    if source is None:
-        return NET.busiest_origin(enriched)
-    return spark.range(1).select(F.lit(source).alias("source"))
+def _route_summary(enriched: DataFrame) -> DataFrame:
+    """One pass over the flights: per directed route, all flights, operated flights and the
+    shortest flown distance of an operated flight (positive distances only)."""
+    operated = F.col("CANCELLED") == 0
+    return enriched.groupBy(F.col("ORIGIN_AIRPORT").alias("src"), F.col("DESTINATION_AIRPORT").alias("dst")).agg(
+        F.count(F.lit(1)).alias("flights"),
+        F.count_if(operated).alias("operated"),
+        F.min(F.when(operated & (F.col("DISTANCE") > 0), F.col("DISTANCE"))).alias("length"))
+
+
+def _source_frame(spark: SparkSession, routes: DataFrame, source: str | None) -> DataFrame:
+    """The given source, or the origin with most flights (ties to the smaller code)."""
+    if source is not None:
+        return spark.range(1).select(F.lit(source).alias("source"))
+    per_origin = routes.groupBy("src").agg(F.sum("flights").alias("n"))
+    return per_origin.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("src").alias("code"))).alias("best")) \
+        .select(F.col("best.code").alias("source"))
 
 
 def airline_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,18 +47,16 @@ def airport_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hub_hop_distance(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Fewest legs from a source airport (default: the busiest origin) over operated routes."""
-    enriched = enrich_flights(spark, data_dir)
-    edges = NET.route_counts(enriched.where(F.col("CANCELLED") == 0)).select("src", "dst")
-    return NET.hop_distances(spark, edges, _source_frame(spark, enriched, source))
+    routes = NET.checkpoint_frame(_route_summary(enrich_flights(spark, data_dir)), spark)
+    edges = routes.where(F.col("operated") > 0).select("src", "dst")
+    return NET.hop_distances(spark, edges, _source_frame(spark, routes, source))
 
 
 def shortest_route_miles(spark: SparkSession, data_dir: str, source: str | None = None) -> DataFrame:
     """Shortest flown distance from a source airport (default: the busiest origin)."""
-    enriched = enrich_flights(spark, data_dir)
-    edges = enriched.where((F.col("CANCELLED") == 0) & (F.col("DISTANCE") > 0)) \
-        .groupBy(F.col("ORIGIN_AIRPORT").alias("src"), F.col("DESTINATION_AIRPORT").alias("dst")) \
-        .agg(F.min("DISTANCE").alias("length"))
-    return NET.shortest_distances(spark, edges, _source_frame(spark, enriched, source))
+    routes = NET.checkpoint_frame(_route_summary(enrich_flights(spark, data_dir)), spark)
+    edges = routes.where(F.col("length").isNotNull()).select("src", "dst", "length")
+    return NET.shortest_distances(spark, edges, _source_frame(spark, routes, source))
 
 
 def airport_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
