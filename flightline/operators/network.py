@@ -34,11 +34,12 @@ def airport_nodes(routes: DataFrame) -> DataFrame:
         .where(F.col("airport").isNotNull()).distinct()
 
 
-def busiest_origin(enriched: DataFrame) -> DataFrame:
-    """One-row frame ``(source)``: the origin with most flights, ties to the smaller code."""
-    counts = enriched.groupBy("ORIGIN_AIRPORT").agg(F.count(F.lit(1)).alias("n"))
-    return counts.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("ORIGIN_AIRPORT").alias("code")))
-                      .alias("best")).select(F.col("best.code").alias("source"))
+def busiest_source(routes: DataFrame) -> DataFrame:
+    """One-row frame ``(source)``: the origin with most flights over ``(src, dst, flights)`` routes,
+    ties to the smaller code."""
+    per_origin = routes.groupBy("src").agg(F.sum("flights").alias("n"))
+    return per_origin.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("src").alias("code"))).alias("best")) \
+        .select(F.col("best.code").alias("source"))
 
 
 def airline_network_size(enriched: DataFrame) -> DataFrame:

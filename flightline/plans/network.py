@@ -29,9 +29,7 @@ def _source_frame(spark: SparkSession, routes: DataFrame, source: str | None) ->
     """The given source, or the origin with most flights (ties to the smaller code)."""
     if source is not None:
         return spark.range(1).select(F.lit(source).alias("source"))
-    per_origin = routes.groupBy("src").agg(F.sum("flights").alias("n"))
-    return per_origin.agg(F.min(F.struct((-F.col("n")).alias("neg"), F.col("src").alias("code"))).alias("best")) \
-        .select(F.col("best.code").alias("source"))
+    return NET.busiest_source(routes)
 
 
 def airline_network_size(spark: SparkSession, data_dir: str) -> DataFrame:
