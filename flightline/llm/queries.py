@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightline.llm import labelled, quality_classifier, token_counts, toxicity, url_filter
+from flightline.llm import labelled, quality_classifier, quality_outliers, token_counts, toxicity, url_filter
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512  # tokens that a training sequence holds
@@ -69,3 +69,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = F.coalesce(labelled.remainder("doc_id", 5) == 0, F.lit(False))
     score = quality_classifier.quality(quality_model(docs, labels), metadata=quality_classifier.length_class())
     return _scored(docs, held_out, score)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the quality rules, with the statistics they are judged by."""
+    return quality_outliers.judge_quality(table(spark, folder, "documents"))

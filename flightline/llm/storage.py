@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that the driver and all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flightline.session import scratch_path
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as Parquet to the shared folder and read them back.
+
+    What follows starts from the written files, also after an executor is lost.
+    """
+    spark = rows.sparkSession
+    path = scratch_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
