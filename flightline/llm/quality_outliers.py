@@ -22,7 +22,7 @@ CORE_SHARE = 0.75  # part of a group that its estimate rests on
 STEPS = 3  # re-estimations
 LEAST_SPREAD = 0.1  # standard deviation that a statistic has at least, so that near-constant ones reject nobody
 LEAST_ROWS = 50  # texts that a group needs for an estimate; smaller groups aren't judged by distance
-CUTOFF = 40.0  # squared distance from which a text is an outlier
+CUTOFF = 45.0  # squared distance from which a text is an outlier
 MEDIAN_OF_CHI_SQUARE = {3: 2.366, 4: 3.357, 5: 4.351}  # by number of statistics
 
 # Transformed statistics that texts are compared by.
@@ -107,11 +107,11 @@ def robust_distances(rows: DataFrame, names: list[str]) -> DataFrame:
     estimate = stored(_factor(estimate, names).select(*kept), "outlier-core")
     for _ in range(STEPS):
         near = _with_distance(rows, estimate, names).where(F.col("_distance").isNotNull())
-        limits = near.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit"))
+        limits = stored(near.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), "outlier-limits")
         core = near.select("_group", "_distance", *names).join(limits, "_group").where(F.col("_distance") <= F.col("_limit"))
         estimate = stored(_factor(core.groupBy("_group").agg(*_moments(names)), names).select(*kept), "outlier-core")
     measured = _with_distance(rows, estimate, names)
-    scale = measured.groupBy("_group").agg(F.percentile_approx("_distance", 0.5).alias("_median"))
+    scale = stored(measured.groupBy("_group").agg(F.percentile_approx("_distance", 0.5).alias("_median")), "outlier-scale")
     factor = F.greatest(F.col("_median") / MEDIAN_OF_CHI_SQUARE[len(names)], F.lit(1.0))
     return measured.join(scale, "_group", "left").withColumn("_distance", F.col("_distance") / factor)
 

@@ -151,7 +151,7 @@ def ngrams(hashes: np.ndarray, size: int) -> np.ndarray:
     found = hashes[: len(hashes) - size + 1].copy()
     for step in range(1, size):
         found = found * np.uint64(_BASE) + hashes[step : len(hashes) - size + 1 + step]
-    return mix(found)
+    return mix(found, size)
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
