@@ -11,11 +11,22 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flightline.llm import labelled, quality_classifier, quality_outliers, token_counts, toxicity, url_filter
+from flightline.llm import (
+    labelled,
+    near_duplicates,
+    quality_classifier,
+    quality_outliers,
+    repeated_passages,
+    token_counts,
+    toxicity,
+    url_filter,
+)
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512  # tokens that a training sequence holds
 SCORE_LIMIT = 0.3  # score from which a classifier says yes
+NEAR_PERCENT = 85  # shared part of two documents' shingles that makes them near-duplicates
+PASSAGE_BYTES = 50  # length from which a repeated passage is removed
 ALLOWED_PAGES = [("com", "/"), ("www.example.com", "/en/")]
 BLOCKED_PAGES = [("example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")]
 
@@ -74,3 +85,21 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents pass the quality rules, with the statistics they are judged by."""
     return quality_outliers.judge_quality(table(spark, folder, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, and the one document of it to keep."""
+    return near_duplicates.near_duplicates(table(spark, folder, "documents"), NEAR_PERCENT)
+
+
+def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, with a digest of what remains."""
+    found = repeated_passages.remove_repeated_passages(table(spark, folder, "documents"), PASSAGE_BYTES)
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
+    return found.select(
+        "doc_id",
+        (F.octet_length("rest") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("rest", 256).alias("kept_sha256"),
+    )

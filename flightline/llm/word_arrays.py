@@ -111,6 +111,14 @@ def row_sums(values: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
     return total
 
 
+def byte_hashes(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from starts and ends to the hashes of these slices of ``data``."""
+    forward, back = powers(len(data))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * forward[: len(data)], out=sums[1:])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * back[starts])
+
+
 class Words:
     """Words of a string column: byte ranges, hashes and the range of words of each text.
 
@@ -128,10 +136,7 @@ class Words:
         opens[edges] = inside[edges]
         closes[edges - 1] = inside[edges - 1]
         self.starts, self.ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-        forward, back = powers(size)
-        sums = np.zeros(size + 1, dtype=np.uint64)
-        np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * forward[:size], out=sums[1:])
-        self.hashes = mix((sums[self.ends] - sums[self.starts]) * back[self.starts])
+        self.hashes = byte_hashes(self.data, _LOWER_VALUES if lower else _BYTE_VALUES)(self.starts, self.ends)
         self.bounds = np.searchsorted(self.starts, self.offsets)
 
     @property
