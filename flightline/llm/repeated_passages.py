@@ -8,11 +8,13 @@ of their own are done; groups that stay equal to full depth are exactly the repe
    of passage length is represented by the least of its grams, so equal windows always meet.
 2. The second digit is all the bytes of the neighbouring windows with the same representative.
    Where they agree with an earlier document, every one of these windows is repeated.
-3. Windows whose gram occurs in differing surroundings are sorted by all of their bytes.
+3. Windows whose gram occurs in differing surroundings are sorted by all of their bytes. Those of a
+   rare gram travel together, as text; those of a widespread one travel singly, as hashes, so that
+   they spread over many tasks.
 
 Digits are compared as 64-bit hashes. Positions travel as packed arrays, sorted inside tasks.
 Before each exchange a task settles what it can by itself, so that a passage which is in every
-document reaches the next task only a few times per 32 MB of text.
+document reaches the next task only a few times per 16 MB of text.
 """
 
 from __future__ import annotations
@@ -21,27 +23,29 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flightline.llm.word_arrays import byte_hashes, mix, slices, text_bytes
+from flightline.llm.word_arrays import byte_hashes, mix, ranges, slices, text_bytes
 
 GRAM = 20
 PART_BYTES = 8 << 20  # text that one group of documents holds
 BUCKET_BYTES = 12 << 20  # text whose positions one sorting task takes
-SETTLE_BYTES = 32 << 20  # text that a task settles by itself before an exchange
-WITNESSES = 4  # surroundings of a gram that are sent on from there
+SETTLE_BYTES = 16 << 20  # text that a task settles by itself before an exchange
+WITNESSES = 32  # surroundings of a gram that are sent on from there; a gram with as many is widespread
 _PACKED = "bucket int, part int, a binary, b binary, c binary"
-_SETTLED, _OPEN = 1, 0
+_OPEN, _SETTLED, _WIDESPREAD = 0, 1, 2
+_SINGLE, _BLOCK = -1, -2  # stand for the part in rows to be compared: of single values, or of whole runs as text
 
 
 class Runs:
     """Neighbouring windows of each text that share their least gram: first and last start, gram and whole hash."""
 
     def __init__(self, texts: pa.Array, length: int) -> None:
-        data, self.offsets = text_bytes(texts)
-        self.hashes = byte_hashes(data)
-        size = len(data)
+        self.data, self.offsets = text_bytes(texts)
+        self.hashes = byte_hashes(self.data)
+        size = len(self.data)
         starts, ends = self.offsets[:-1], self.offsets[1:]
         windows = np.maximum(ends - starts - length + 1, 0)
         if not windows.sum():
@@ -56,7 +60,7 @@ class Runs:
             step = min(width, wanted - width)
             least, width = np.minimum(least[:-step], least[step:]), width + step
         row = np.repeat(np.arange(len(starts)), windows)
-        window = np.arange(len(row)) + np.repeat(starts - (np.cumsum(windows) - windows), windows)
+        window = ranges(starts, windows)
         chosen = (least[window] & np.uint64((1 << int(bits)) - 1)).astype(np.int64)
         new = np.append(True, (chosen[1:] != chosen[:-1]) | (row[1:] != row[:-1]))
         opens = np.flatnonzero(new)
@@ -73,15 +77,16 @@ def _part_column(parts: int):
     return F.pmod(F.col("doc_id").bitwiseXOR(F.shiftright("doc_id", 17)), F.lit(parts)).cast("int")
 
 
-def _packed(keys: np.ndarray, columns: list[np.ndarray], to_part: bool = True) -> pa.RecordBatch:
-    """One row per key with the packed values of three columns; keys are parts of documents, or else buckets."""
+def _packed(keys: np.ndarray, columns: list[np.ndarray], part: int | None = None) -> pa.RecordBatch:
+    """One row per key with the packed values of three columns; keys are parts of documents unless ``part`` is given."""
     order = np.argsort(keys, kind="stable")
     keys, columns = keys[order], [x[order] for x in columns]
     starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
     ends = np.append(starts, len(keys))[1:]
     found = keys[starts].astype(np.int32)
+    own = pa.array(found if part is None else np.full(len(found), part, np.int32))
     packed = [pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)], pa.binary()) for x in columns]
-    return pa.record_batch([pa.array(found), pa.array(found) if to_part else pa.nulls(len(found), pa.int32()), *packed], ["bucket", "part", "a", "b", "c"])
+    return pa.record_batch([pa.array(found), own, *packed], ["bucket", "part", "a", "b", "c"])
 
 
 def _unpacked(table: pa.Table, name: str, kind: type) -> np.ndarray:
@@ -128,11 +133,11 @@ def _collect_runs(length: int, parts: int, buckets: int):
         gram, whole, ids = gram[order], whole[order], ids[order]
         common = (kinds > WITNESSES) & ~later
         done = later | common
-        yield _verdicts(ids[done], whole[done], np.where(later, _SETTLED, _OPEN)[done].astype(np.int8), parts)
+        yield _verdicts(ids[done], whole[done], np.where(later, _SETTLED, _WIDESPREAD)[done].astype(np.int8), parts)
         sent = new & (~common | (number < WITNESSES))
         by_doc = np.flatnonzero(sent)[np.argsort(ids[sent], kind="stable")]
         gram, whole, ids = gram[by_doc], whole[by_doc], ids[by_doc]
-        yield _packed((gram % np.uint64(buckets)).astype(np.int64), [(gram >> np.uint64(32)).astype(np.uint32), whole, ids], to_part=False)
+        yield _packed((gram % np.uint64(buckets)).astype(np.int64), [(gram >> np.uint64(32)).astype(np.uint32), whole, ids], _SINGLE)
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, size = [], 0
@@ -153,12 +158,12 @@ def _compare_runs(parts: int):
     """Verdicts on the runs of a bucket: settled if an earlier document has the same, open if its gram has other surroundings."""
 
     def compare(table: pa.Table) -> pa.Table:
-        passed = table.filter(table.column("part").is_valid())
-        table = table.filter(table.column("part").is_null())
+        passed = table.filter(pc.greater_equal(table.column("part"), 0))
+        table = table.filter(pc.less(table.column("part"), 0))
         gram, whole, ids = _unpacked(table, "a", np.uint32), _unpacked(table, "b", np.uint64), _unpacked(table, "c", np.int64)
         order, later, kinds, _, _ = _judge(gram, whole, ids)
         done = later | (kinds > 1)
-        kind = np.where(later, _SETTLED, _OPEN)[done].astype(np.int8)
+        kind = np.where(later, _SETTLED, np.where(kinds < WITNESSES, _OPEN, _WIDESPREAD))[done].astype(np.int8)
         return pa.concat_tables([passed, pa.Table.from_batches([_verdicts(ids[order][done], whole[order][done], kind, parts)], passed.schema)])
 
     return compare
@@ -170,8 +175,8 @@ def _collect_windows(length: int, parts: int, buckets: int):
     def collect(texts: pa.Table, verdicts: pa.Table) -> pa.Table:
         ids, whole, kind = _unpacked(verdicts, "a", np.int64), _unpacked(verdicts, "b", np.uint64), _unpacked(verdicts, "c", np.int8)
         keys = whole + mix(ids.view(np.uint64))
-        settled, opened = np.unique(keys[kind == _SETTLED]), np.unique(keys[kind == _OPEN])
-        spans, windows = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)]
+        settled, opened, widespread = (np.unique(keys[kind == x]) for x in (_SETTLED, _OPEN, _WIDESPREAD))
+        spans, windows, blocks = [np.zeros((3, 0), np.int64)], [np.zeros((3, 0), np.int64)], []
         for batch in slices(iter(texts.select(["doc_id", "text"]).combine_chunks().to_batches())):
             runs = Runs(batch.column("text"), length)
             own = np.asarray(batch.column("doc_id"))[runs.row]
@@ -179,22 +184,65 @@ def _collect_windows(length: int, parts: int, buckets: int):
             begin = runs.offsets[:-1][runs.row]
             hit = np.isin(keys, settled)
             spans.append(np.stack([own[hit], (runs.first - begin)[hit], (runs.last - begin + length)[hit]]))
-            left = np.flatnonzero(~hit & np.isin(keys, opened))
+            single = np.isin(keys, widespread)
+            left = np.flatnonzero(~hit & single)
             sizes = (runs.last - runs.first + 1)[left]
-            at = np.arange(sizes.sum()) + np.repeat(runs.first[left] - (np.cumsum(sizes) - sizes), sizes)
+            at = ranges(runs.first[left], sizes)
             values = runs.hashes(at, at + length).view(np.int64)
             windows.append(np.stack([values, np.repeat(own[left], sizes), at - np.repeat(begin[left], sizes)]))
+            left = np.flatnonzero(~hit & ~single & np.isin(keys, opened))
+            blocks.append((runs.gram[left], own[left], (runs.first - begin)[left], _pieces(runs, left, length)))
         value, ids, start = np.concatenate(windows, axis=1)
         order, later = _later_windows(value, ids)
         value, ids, start = value[order], ids[order], start[order]
         spans.append(np.stack([ids[later], start[later], start[later] + length]))
         value, ids, start = value[~later], ids[~later], start[~later]
-        batches = [_spans(np.concatenate(spans, axis=1), parts), _packed(value % buckets, [value, ids, start], to_part=False)]
+        blocks = _blocks(blocks, buckets)
+        batches = [_spans(np.concatenate(spans, axis=1), parts), _packed(value % buckets, [value, ids, start], _SINGLE), blocks]
         return pa.Table.from_batches(batches)
 
     return collect
 
 
+def _pieces(runs: Runs, chosen: np.ndarray, length: int) -> list[bytes]:
+    """The text of the chosen runs."""
+    whole = runs.data.tobytes()
+    return [whole[a:b] for a, b in zip(runs.first[chosen].tolist(), (runs.last[chosen] + length).tolist(), strict=True)]
+
+
+def _blocks(found: list[tuple], buckets: int) -> pa.RecordBatch:
+    """Whole runs by bucket of their gram: their text, its lengths, and (id, start) pairs."""
+    texts = np.array([x for part in found for x in part[3]] + [None], object)[:-1]
+    gram, ids, start = (np.concatenate([part[k] for part in found] or [np.zeros(0, np.int64)]) for k in range(3))
+    key = (gram.astype(np.uint64) % np.uint64(buckets)).astype(np.int32)
+    order = np.argsort(key, kind="stable")
+    bounds = np.append(np.flatnonzero(np.append(True, np.diff(key[order]) > 0)[: len(key)]), len(key))
+    rows: list[list] = [[], [], [], [], []]
+    for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+        own = order[a:b]
+        values = int(key[own[0]]), _BLOCK, b"".join(texts[own]), np.array([len(x) for x in texts[own]]).tobytes(), np.stack([ids[own], start[own]]).T.tobytes()
+        for column, value in zip(rows, values, strict=True):
+            column.append(value)
+    kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array(x, kind) for x, kind in zip(rows, kinds, strict=True)], ["bucket", "part", "a", "b", "c"])
+
+
+def _block_windows(table: pa.Table, length: int) -> np.ndarray:
+    """Hash, document and start of every window of whole runs."""
+    data, sizes = _unpacked(table, "a", np.uint8), _unpacked(table, "b", np.int64)
+    ids, start = _unpacked(table, "c", np.int64).reshape(-1, 2).T
+    begin, windows = np.cumsum(sizes) - sizes, sizes - length + 1
+    found = [np.zeros((3, 0), np.int64)]
+    for first in range(0, len(sizes), 10_000):
+        part = slice(first, first + 10_000)
+        origin = begin[first]
+        text = data[origin : begin[part][-1] + sizes[part][-1]]
+        at = ranges(begin[part] - origin, windows[part])
+        offset = np.repeat(start[part] - begin[part] + origin, windows[part])
+        found.append(np.stack([byte_hashes(text)(at, at + length).view(np.int64), np.repeat(ids[part], windows[part]), at + offset]))
+    return np.concatenate(found, axis=1)
+
+
 def _later_windows(value: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by value and id, and which windows an earlier document has too."""
     order, _, _ = _sorted_groups([value, ids])
@@ -221,9 +269,12 @@ def _compare_windows(length: int, parts: int):
     """Spans of the windows that an earlier document holds too."""
 
     def compare(table: pa.Table) -> pa.Table:
-        passed = table.filter(table.column("part").is_valid())
-        table = table.filter(table.column("part").is_null())
-        value, ids, start = (_unpacked(table, name, np.int64) for name in "abc")
+        passed = table.filter(pc.greater_equal(table.column("part"), 0))
+        table = table.filter(pc.less(table.column("part"), 0))
+        single = table.filter(pc.equal(table.column("part"), _SINGLE))
+        block = table.filter(pc.equal(table.column("part"), _BLOCK))
+        windows = np.stack([_unpacked(single, name, np.int64) for name in "abc"])
+        value, ids, start = np.concatenate([windows, _block_windows(block, length)], axis=1)
         order, later = _later_windows(value, ids)
         ids, start = ids[order][later], start[order][later]
         return pa.concat_tables([passed, pa.Table.from_batches([_spans(np.stack([ids, start, start + length]), parts)], passed.schema)])
