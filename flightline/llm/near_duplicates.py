@@ -224,3 +224,9 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     component = F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id"))
     found = joined.select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), component).alias("component_id"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def without_near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
+    """The documents with all their columns, one of each group of near-duplicates."""
+    gone = stored(near_duplicates(docs, percent).where("NOT kept").select("doc_id").distinct(), "duplicate-ids")
+    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone, "doc_id", "left_anti")

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightline.llm import (
+    decontamination,
     labelled,
+    line_dedup,
+    mixing,
     near_duplicates,
     quality_classifier,
     quality_outliers,
@@ -27,6 +30,7 @@ TOKEN_LIMIT = 512  # tokens that a training sequence holds
 SCORE_LIMIT = 0.3  # score from which a classifier says yes
 NEAR_PERCENT = 85  # shared part of two documents' shingles that makes them near-duplicates
 PASSAGE_BYTES = 50  # length from which a repeated passage is removed
+LANGUAGE_SHARES = {"en": 0.4, "de": 0.2, "fr": 0.2, "es": 0.2}
 ALLOWED_PAGES = [("com", "/"), ("www.example.com", "/en/")]
 BLOCKED_PAGES = [("example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")]
 
@@ -103,3 +107,29 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("rest", 256).alias("kept_sha256"),
     )
+
+
+def language_mix(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
+    """How often to use each document so that the languages get their shares of all words.
+
+    The classifier learns a language's words from reviewed documents of good quality.
+    """
+    reviewed = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(mixing.TRAINING_ROWS)
+    labelled_docs = table(spark, folder, "documents").join(F.broadcast(reviewed), "doc_id").select("text", F.col("lang").alias("domain"))
+    return mixing.mix_to_targets(docs, labelled_docs, LANGUAGE_SHARES)
+
+
+def document_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The rates of all documents for the target mix of languages."""
+    return language_mix(table(spark, folder, "documents"), spark, folder)
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without runs of lines that an earlier place holds."""
+    docs = table(spark, folder, "documents")
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "text", (F.col("n_chars") - F.length("text")).alias("n_removed_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The benchmark items that documents hold, and how well they agree."""
+    return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
