@@ -21,7 +21,7 @@ from flightline.llm.storage import stored
 BUCKETS = 4096  # hashed words that the classifier tells apart
 TRAINING_ROWS = 5_000  # labelled texts that it learns from, at most
 STEPS = 50  # gradient steps, at most
-TOLERANCE = 1e-4  # largest relative miss of a target at which the steps end
+TOLERANCE = 1e-3  # the steps end once they move no domain's words by more than this part of its target
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -83,11 +83,11 @@ def fit_rates(members: DataFrame, targets: list[float], floor: float = 0.0) -> C
     rate = F.lit(1.0)
     for _ in range(STEPS):
         misses = [x - goal if x > 0 else 0.0 for x, goal in zip(now, goals, strict=True)]
-        if all(abs(miss) <= TOLERANCE * goal for miss, goal in zip(misses, goals, strict=True)):
-            break
         steps = [miss / curve if curve else 0.0 for miss, curve in zip(misses, curves, strict=True)]
         rate = F.greatest(rate - sum((x * step for x, step in zip(shares_of_row, steps, strict=True)), F.lit(0.0)), F.lit(floor))
-        now = [x or 0.0 for x in members.agg(*(F.sum(rate * x) for x in words)).first()]
+        before, now = now, [x or 0.0 for x in members.agg(*(F.sum(rate * x) for x in words)).first()]
+        if all(abs(x - y) <= TOLERANCE * goal for x, y, goal in zip(now, before, goals, strict=True)):
+            break
     return rate
 
 
