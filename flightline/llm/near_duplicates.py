@@ -26,7 +26,7 @@ TREES = 16
 FIRST_DEPTH = 3  # tokens that name a tree's first nodes; the trees share none of these
 LAST_DEPTH = 24
 TOKENS = TREES * FIRST_DEPTH + 16  # minwise tokens of a set
-LEAF_SETS = 400  # members of a node that are compared exhaustively
+LEAF_SETS = 1000  # members of a node that are compared exhaustively
 BUCKET_BYTES = 8 << 20  # shingles that one task compares at a time
 BROADCAST_ROWS = 1_000_000  # ids that are sent to every executor; more are joined by a shuffle
 
@@ -108,7 +108,8 @@ def _next_nodes(depth: int):
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS).astype(np.uint64)
             own = tokens[np.arange(len(tokens)), _PATHS[np.asarray(batch.column("tree")), depth]]
             nodes = mix(np.asarray(batch.column("node")).view(np.uint64) + own * np.uint64(0x9E3779B97F4A7C15), depth)
-            yield pa.record_batch([batch.column("set_id"), batch.column("tree"), pa.array(nodes.view(np.int64))], ["set_id", "tree", "node"])
+            columns = [batch.column("set_id"), batch.column("tree"), pa.array(nodes.view(np.int64)), batch.column("tokens")]
+            yield pa.record_batch(columns, ["set_id", "tree", "node", "tokens"])
 
     return walk
 
@@ -129,7 +130,9 @@ def _leaves(classes: DataFrame) -> DataFrame:
         if large.isEmpty():
             return found
         if depth < LAST_DEPTH:
-            nodes = large.drop("size", "pivot").join(classes.select("set_id", "tokens"), "set_id").mapInArrow(_next_nodes(depth), _NODE)
+            if depth == FIRST_DEPTH:
+                large = large.join(classes.select("set_id", "tokens"), "set_id")
+            nodes = large.select("set_id", "tree", "node", "tokens").mapInArrow(_next_nodes(depth), f"{_NODE}, tokens binary")
     # Sets that agree on so many tokens are nearly equal: compare them in parts that share one member.
     parts = F.ceil(F.col("size") / LEAF_SETS)
     member = large.select("node", F.pmod(F.xxhash64("set_id"), parts).alias("part"), "set_id")
