@@ -94,6 +94,7 @@ def read_as(c: Column | str, type_name: str, source_type: T.DataType | None = No
     if source_type is not None and source_type == target:
         return col
     if source_type is not None and not isinstance(source_type, T.StringType) and type_name != "string":
-        # Numeric or date input of another type: a plain lossless-or-null conversion.
-        return col.try_cast(target)
+        # Numeric or date input of another type: null unless the value survives the conversion and back.
+        converted = col.try_cast(target)
+        return F.when(converted.try_cast(source_type) == col, converted)
     return _READERS[type_name](col)

@@ -78,8 +78,11 @@ def clean_flights(typed_flights: DataFrame) -> DataFrame:
 
 
 def drop_incomplete_rows(df: DataFrame) -> DataFrame:
-    """Drop every row with a null in any column."""
-    return df.dropna(how="any")
+    """Drop every row with a null in any column; NaN is a value, not a null."""
+    complete = F.lit(True)
+    for name in df.columns:
+        complete = complete & F.col(f"`{name}`").isNotNull()
+    return df.where(complete)
 
 
 def dedupe_by_key(df: DataFrame, keys: list[str]) -> DataFrame:

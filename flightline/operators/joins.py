@@ -21,6 +21,7 @@ from flightline.functions.derived import day_part, is_long_haul
 # built any other way is bounded by its row count.  Both bounds keep a
 # broadcast far below Spark's broadcast limit and the driver's memory.
 BROADCAST_MAX_INPUT_BYTES = 64 << 20
+SURELY_SMALL_BYTES = 1 << 20  # input files that need no count of their rows
 BROADCAST_MAX_ROWS = 2_000_000
 
 
@@ -47,14 +48,22 @@ def broadcast_if_bounded(df: DataFrame, max_input_bytes: int = BROADCAST_MAX_INP
                          max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast of ``df`` only when its size is proven small.
 
-    A frame read from files is checked by the size of its input files (no job
-    runs); any other frame by counting its rows.  Beyond the bound the frame
+    The input files are measured first, then the rows are counted.  Beyond the bound the frame
     is returned unhinted and Spark chooses a shuffle join, with adaptive skew
     handling.
     """
+    return F.broadcast(df) if is_small(df, max_input_bytes, max_rows) else df
+
+
+def is_small(df: DataFrame, max_input_bytes: int = BROADCAST_MAX_INPUT_BYTES, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether a lookup stays within both bounds, of its input files and of its rows.
+
+    Well-compressed files can hold many rows, so files of more than SURELY_SMALL_BYTES are counted as well.
+    """
     size = _input_bytes(df)
-    small = size <= max_input_bytes if size is not None else df.count() <= max_rows
-    return F.broadcast(df) if small else df
+    if size is not None and size <= SURELY_SMALL_BYTES:
+        return True
+    return (size is None or size <= max_input_bytes) and df.count() <= max_rows
 
 
 def airport_role(airports: DataFrame, prefix: str) -> DataFrame:

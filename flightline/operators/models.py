@@ -18,6 +18,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightline.session import stored
+
 CATEGORICAL = ["Airline_Code", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "_month", "_weekday", "_hour"]
 ID_COLUMNS = ["DATE", "Airline_Code", "FLIGHT_NUMBER", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "DEPARTURE_HOUR"]
 
@@ -33,12 +35,16 @@ def schedule_features(df: DataFrame) -> DataFrame:
 
 
 def split_recent_months(df: DataFrame, test_months: int = 3) -> tuple[DataFrame, DataFrame]:
-    """(train, test): test rows are dated in the last ``test_months`` calendar months present."""
+    """(train, test): test rows are dated in the last ``test_months`` calendar months present.
+
+    Months without rows don't count. Raises ValueError if no earlier month is left to learn from.
+    """
     dated = df.where(F.col("DATE").isNotNull())
-    last_month = dated.agg(F.max(F.trunc("DATE", "month"))).first()[0]
-    if last_month is None:
-        return dated, dated.limit(0)
-    cutoff = F.add_months(F.lit(last_month), -(test_months - 1))
+    months = dated.select(F.trunc("DATE", "month").alias("month")).distinct().orderBy(F.desc("month")).limit(test_months + 1)
+    recent = [row.month for row in months.collect()]
+    if len(recent) <= test_months:
+        raise ValueError(f"learning needs flights from before the last {test_months} months with flights")
+    cutoff = F.lit(recent[test_months - 1])
     return dated.where(F.col("DATE") < cutoff), dated.where(F.col("DATE") >= cutoff)
 
 
@@ -63,7 +69,8 @@ def cancellation_model(enriched: DataFrame, test_months: int = 3, reg: float = 0
 
     Returns one row per test row with its identifying columns, the label and ``p_cancel``.
     """
-    data = schedule_features(enriched).withColumn("label", (F.col("CANCELLED") == 1).cast("double"))
+    needed = stored(enriched.select(*ID_COLUMNS, "DISTANCE", "CANCELLED"), "cancellation-rows")
+    data = schedule_features(needed).withColumn("label", (F.col("CANCELLED") == 1).cast("double"))
     train, test = split_recent_months(data, test_months)
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100)
     model = Pipeline(stages=_feature_stages(CANCELLATION_CATEGORICAL) + [lr]).fit(train)
@@ -78,7 +85,8 @@ def arrival_delay_model(enriched: DataFrame, test_months: int = 3, reg: float =
     Only flights neither cancelled nor diverted have an arrival delay to learn.
     """
     flown = enriched.where((F.col("CANCELLED") == 0) & (F.col("DIVERTED") == 0))
-    data = schedule_features(flown).withColumn("label", F.col("ARRIVAL_DELAY"))
+    needed = stored(flown.select(*ID_COLUMNS, "DISTANCE", "ARRIVAL_DELAY"), "arrival-delay-rows")
+    data = schedule_features(needed).withColumn("label", F.col("ARRIVAL_DELAY"))
     train, test = split_recent_months(data, test_months)
     lin = LinearRegression(featuresCol="features", labelCol="label", regParam=reg, maxIter=100,
                            predictionCol="predicted_delay")

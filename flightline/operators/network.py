@@ -10,6 +10,8 @@ session's checkpoint directory, so a lost executor recomputes at most one round.
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -58,7 +60,7 @@ def airline_network_size(enriched: DataFrame) -> DataFrame:
         F.count_distinct("a").alias("airports"), F.sum("r").cast("bigint").alias("routes"))
 
 
-def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(spark: SparkSession, routes: DataFrame) -> DataFrame:
     """Label each airport with the smallest code reachable from it, ignoring direction.
 
     Min-label propagation: each round every node takes the smallest label among
@@ -70,7 +72,7 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
         .distinct()
     edges = checkpoint_frame(edges, spark)
     labels = checkpoint_frame(airport_nodes(routes).select("airport", F.col("airport").alias("label")), spark)
-    for round_no in range(1, max_rounds + 1):
+    while True:
         offers = edges.join(labels, edges.src == labels.airport).select(
             F.col("dst").alias("airport"), F.col("label").alias("offer"))
         best = offers.groupBy("airport").agg(F.min("offer").alias("offer"))
@@ -86,7 +88,7 @@ def connected_components(spark: SparkSession, routes: DataFrame, max_rounds: int
     return labels.join(sizes, "label").select("airport", F.col("label").alias("component_id"), "component_size")
 
 
-def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame) -> DataFrame:
     """Breadth-first search: least number of edges from ``source`` to every reachable node.
 
     ``edges`` has ``(src, dst)``; ``source`` is a one-row frame ``(source)``.
@@ -97,7 +99,7 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame, max_
     seen = source.select(F.col("source").alias("airport"), F.lit(0).alias("hops"))
     seen = checkpoint_frame(seen, spark)
     frontier = seen
-    for hop in range(1, max_rounds + 1):
+    for hop in itertools.count(1):
         nxt = frontier.join(edges, frontier.airport == edges.src).select(F.col("dst").alias("airport")).distinct()
         nxt = nxt.join(seen, "airport", "left_anti").select("airport", F.lit(hop).alias("hops"))
         nxt = checkpoint_frame(nxt, spark)
@@ -108,8 +110,7 @@ def hop_distances(spark: SparkSession, edges: DataFrame, source: DataFrame, max_
     return seen
 
 
-def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
-                       max_rounds: int = 10_000) -> DataFrame:
+def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame) -> DataFrame:
     """Least total edge length from ``source`` to every reachable node (Bellman-Ford rounds).
 
     ``edges`` has ``(src, dst, length)`` with positive lengths.  Each round relaxes
@@ -118,7 +119,7 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
     edges = checkpoint_frame(edges.select("src", "dst", "length"), spark)
     dist = checkpoint_frame(source.select(F.col("source").alias("airport"), F.lit(0.0).alias("miles")), spark)
     active = dist
-    for round_no in range(1, max_rounds + 1):
+    while True:
         cand = active.join(edges, active.airport == edges.src).select(
             F.col("dst").alias("airport"), (F.col("miles") + F.col("length")).alias("cand"))
         best = cand.groupBy("airport").agg(F.min("cand").alias("cand"))
@@ -135,8 +136,7 @@ def shortest_distances(spark: SparkSession, edges: DataFrame, source: DataFrame,
     return dist
 
 
-def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_tol: float = 1e-10,
-             max_rounds: int = 1000) -> DataFrame:
+def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_tol: float = 1e-10) -> DataFrame:
     """PageRank of airports over flight counts, dangling mass spread evenly.
 
     r(v) = (1-d)/M + d * (sum_u r(u) w(u,v)/W(u) + sum_{W(u)=0} r(u)/M).  Power
@@ -156,7 +156,7 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
         "airport", F.coalesce("has_out", F.lit(False)).alias("has_out"), F.lit(1.0 / m).alias("r"))
     ranks = checkpoint_frame(ranks, spark)
     dangling = ranks.agg(F.sum(F.when(~F.col("has_out"), F.col("r")).otherwise(0.0))).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         flow = ranks.join(trans, ranks.airport == trans.src).groupBy(F.col("dst").alias("airport")) \
             .agg(F.sum(F.col("r") * F.col("p")).alias("flow"))
         base = (1.0 - damping) / m + damping * dangling / m

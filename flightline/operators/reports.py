@@ -113,23 +113,19 @@ def airline_flight_hours(enriched: DataFrame) -> DataFrame:
         .orderBy(F.desc("Airline_Name"))
 
 
-def airline_hours_per_flight(enriched: DataFrame) -> DataFrame:
+def airline_hours_per_flight(enriched: DataFrame, few_airlines: bool = False) -> DataFrame:
     """Every operated flight with its airline's total flying hours attached.
 
     The per-airline totals are aggregated first (partial aggregation absorbs a
-    large airline) and broadcast back.  The totals hold at most one row per
-    airline code of the airline lookup, whose size the star join already
-    checked, so the broadcast is bounded without counting it again.
+    large airline) and joined back.  They hold at most one row per airline of the
+    lookup, so callers that found the lookup small say ``few_airlines`` to broadcast them.
     """
     operated = operated_flights(enriched)
     totals = operated.groupBy("Airline_Name").agg(F.sum(flight_hours_column()).alias("hours_in_flights"))
-    return operated.join(F.broadcast(totals), "Airline_Name", "inner") \
+    return operated.join(F.broadcast(totals) if few_airlines else totals, "Airline_Name", "inner") \
         .select(*S.ENRICHED_COLUMNS, "hours_in_flights")
 
 
-with_airline_total_hours = airline_hours_per_flight
-
-
 def rank_day_parts(enriched: DataFrame, direction: str = "early", n: int | None = None) -> DataFrame:
     """Day parts ranked by early (or late) departures; ``n`` keeps the first rows (a chart's bars)."""
     ranked = day_part_delay_counts(enriched, direction)

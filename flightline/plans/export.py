@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightline import schema as S
-from flightline.operators import cleaning, joins
-from flightline.operators import quality as Q
+from flightline.operators import joins
 from flightline.operators import reports as R
-from flightline.plans import tables
-from flightline.session import checkpoint_root
+from flightline.plans import quality, tables
+from flightline.session import checkpoint_root, stored
 from flightline.sources.stores import CatalogTable, StoreError, typed_like
 
 log = logging.getLogger(__name__)
@@ -87,24 +86,22 @@ class BatchResult:
     export: DataFrame
 
 
-def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int = EXPORT_ROWS) -> BatchResult:
+def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int = EXPORT_ROWS,
+                        reports_dir: str | None = None) -> BatchResult:
     """First task: load, clean, enrich, report, and replace the export table.
 
-    The enriched table feeds six reports, the funnel counts and the export,
-    so it is checkpointed once into the shared checkpoint folder (reliable,
-    lineage cut) and every consumer reads that copy.
+    The enriched table is written once as Parquet to the shared folder; every report and the export
+    read only the columns they need from that copy. Reports and chart data are written below
+    ``reports_dir``, one folder each, replacing those of earlier runs. The export comes last, so a
+    report that fails leaves the earlier export in place.
     """
     store = store or default_store(spark)
-    checkpoint_root(spark)
-    typed = tables.load_flights(spark, data_dir)
-    clean = cleaning.clean_flights(typed)
+    reports_dir = reports_dir or f"{checkpoint_root(spark)}/reports"
+    clean = tables.clean_flights(spark, data_dir)
     airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
-    enriched = joins.enrich_flights(clean, airports, airlines).checkpoint(eager=True)
-    counts = Q.cleaning_funnel([
-        ("flights", "raw", typed), ("flights", "clean", clean), ("flights", "enriched", enriched),
-        ("airports", "raw", tables.load_airports(spark, data_dir)), ("airports", "clean", airports),
-        ("airlines", "raw", tables.load_airlines(spark, data_dir)), ("airlines", "clean", airlines),
-    ])
+    enriched = joins.enrich_flights(clean, airports, airlines)
+    enriched = stored(enriched, "enriched-flights")
+    counts = quality.cleaning_funnel(spark, data_dir)
     reports = {
         "top_delayed_airlines": R.top_delayed_airlines(enriched),
         "airport_cancellation_rate": R.airport_cancellation_rate(enriched),
@@ -113,6 +110,9 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
         "day_part_listing": R.day_part_listing(enriched),
         "day_part_early_counts": R.day_part_delay_counts(enriched, "early"),
     }
+    for name, report in reports.items():
+        report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
+        reports[name] = spark.read.schema(report.schema).parquet(f"{reports_dir}/{name}")
     for row in counts.collect():
         log.info("rows %s/%s: %d", row.table_name, row.stage, row.row_count)
     store.replace(R.export_slice(enriched, n), num_partitions=8)
@@ -156,7 +156,7 @@ def write_enriched_partitioned(spark: SparkSession, data_dir: str, output: str |
     enriched = tables.enrich_flights(spark, data_dir)
     row_hash = F.xxhash64(*[F.col(c) for c in S.ENRICHED_COLUMNS]).alias("_h")
     laid_out = enriched.repartitionByRange(num_files, F.col("DATE"), row_hash)
-    laid_out.write.mode("overwrite").option("maxRecordsPerFile", max_rows_per_file) \
+    laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", max_rows_per_file) \
         .partitionBy("DATE").parquet(output)
     back = spark.read.schema(S.ENRICHED_SCHEMA).parquet(output)
     return back.select(*S.ENRICHED_COLUMNS)

@@ -13,6 +13,7 @@ from flightline.operators import joins
 from flightline.operators import quality as Q
 from flightline.plans import tables
 from flightline.plans.tables import with_cleaning
+from flightline.session import checkpoint_root
 from flightline.sources import files
 
 
@@ -65,9 +66,12 @@ def conflicting_dimension_codes(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quarantine_bad_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw flight rows set aside as blank or unreadable, with the reason."""
-    _, quarantined = Q.quarantine_flights(_raw(spark, data_dir, "flights", S.FLIGHT_TYPES))
-    return quarantined
+    """Split the raw flights into the clean flight table and a quarantine table, both in the shared folder.
+
+    Returns the quarantined rows, blank or unreadable, with the reason.
+    """
+    root = checkpoint_root(spark)
+    return write_quarantine(spark, data_dir, f"{root}/accepted_flights", f"{root}/quarantined_flights")
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, accepted_path: str, quarantine_path: str) -> DataFrame:

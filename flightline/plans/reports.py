@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightline.operators import joins
 from flightline.operators import reports as R
 from flightline.schema import ENRICHED_COLUMNS
-from flightline.plans.tables import enrich_flights, with_cleaning
+from flightline.plans.tables import clean_airlines, enrich_flights, with_cleaning
 
 
 def airline_avg_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +62,8 @@ def airline_flight_hours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def airline_hours_per_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every operated flight with its airline's total flying hours."""
-    return R.airline_hours_per_flight(enrich_flights(spark, data_dir))
+    few = joins.is_small(clean_airlines(spark, data_dir))
+    return R.airline_hours_per_flight(enrich_flights(spark, data_dir), few_airlines=few)
 
 
 def export_slice(spark: SparkSession, data_dir: str, n: int | None = 10000) -> DataFrame:

@@ -4,28 +4,39 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Uses the session's ``spark.checkpoint.dir`` (the cluster names a shared
-    folder there).  Only when it is unset does it fall back to a folder under
-    the session's warehouse directory, which is also shared storage on a
-    cluster, and registers it as the checkpoint directory.
+    Uses the session's ``spark.checkpoint.dir``, else the folder set with ``setCheckpointDir``.
+    Only when both are unset does it take a folder under the warehouse directory and register it;
+    on a cluster that must be shared storage, so a path on the local disk is refused there.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    conf = spark.conf.get("spark.checkpoint.dir", None) or context.getConf().get("spark.checkpoint.dir", None)
+    conf = conf or context.getCheckpointDir()
     if not conf:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not context.master.startswith("local") and (warehouse.startswith("file:") or "://" not in warehouse):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = warehouse.rstrip("/") + "/_flightline_checkpoints"
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(conf)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(conf)
     return conf.rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(rows: DataFrame, name: str) -> DataFrame:
+    """Write rows as Parquet to a fresh shared folder and read them back.
+
+    What follows starts from the written files, also after an executor is lost.
+    """
+    path = scratch_path(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -45,6 +45,7 @@ class CatalogTable:
         try:
             out.write.mode("overwrite").parquet(self.location)
             if self.exists():
+                self.spark.sql(f"ALTER TABLE {self.table} SET LOCATION '{self.location}'")
                 self.spark.catalog.refreshTable(self.table)
             else:
                 self.spark.catalog.createTable(self.table, path=self.location, source="parquet")
@@ -92,7 +93,7 @@ class JdbcTable:
         """Drop and recreate the table from the DataFrame's schema, inserting in parallel batches."""
         props = self._props(batchsize=self.batch_size, numPartitions=num_partitions or 1)
         try:
-            df.write.jdbc(self.url, self.table, mode="overwrite", properties=props)
+            df.repartition(num_partitions or 1).write.jdbc(self.url, self.table, mode="overwrite", properties=props)
         except Exception as err:
             raise StoreError(f"cannot replace table {self.table}: {err}") from err
 

@@ -31,6 +31,9 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
 
 
+FILES_PER_BATCH = 1000  # delivered files that one micro-batch takes, at most
+
+
 def use_disk_backed_state(spark: SparkSession):
     """Choose RocksDB for streaming state (on local disk, checkpointed) unless the session chose a store.
 
@@ -53,7 +56,7 @@ def _restore(spark: SparkSession, previous) -> None:
 
 
 def read_flight_stream(spark: SparkSession, source_dir: str, fmt: str = "parquet",
-                       files_per_trigger: int = 1) -> DataFrame:
+                       files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Typed flight rows from the files arriving in ``source_dir``, oldest file first."""
     reader = spark.readStream.schema(S.text_schema(S.FLIGHT_COLUMNS)) \
         .option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
@@ -84,7 +87,7 @@ def clean_flight_stream(typed: DataFrame) -> DataFrame:
 
 def enriched_flight_stream(spark: SparkSession, source_dir: str, clean_airports: DataFrame,
                            clean_airlines: DataFrame, fmt: str = "parquet",
-                           files_per_trigger: int = 1) -> DataFrame:
+                           files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming enriched flights: clean stream joined to the static, broadcast lookups."""
     clean = clean_flight_stream(read_flight_stream(spark, source_dir, fmt, files_per_trigger))
     return joins.enrich_flights(clean, clean_airports, clean_airlines)
@@ -151,17 +154,17 @@ def daily_airport_updates(enriched: DataFrame) -> DataFrame:
 
 
 def run_incremental_ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
-                           fmt: str = "parquet") -> DataFrame:
+                           fmt: str = "parquet", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Clean each newly delivered flight file once and append it to the clean flight table."""
-    append_to_table(clean_flight_stream(read_flight_stream(spark, source_dir, fmt)), table_path, checkpoint)
+    append_to_table(clean_flight_stream(read_flight_stream(spark, source_dir, fmt, files_per_trigger)), table_path, checkpoint)
     return spark.read.schema(S.FLIGHT_SCHEMA).parquet(table_path)
 
 
 def run_enriched_sink(spark: SparkSession, source_dir: str, clean_airports: DataFrame,
                       clean_airlines: DataFrame, sink_path: str, checkpoint: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Enrich arriving flights and append them to the enriched sink table."""
-    stream = enriched_flight_stream(spark, source_dir, clean_airports, clean_airlines, fmt)
+    stream = enriched_flight_stream(spark, source_dir, clean_airports, clean_airlines, fmt, files_per_trigger)
     append_to_table(stream, sink_path, checkpoint)
     return spark.read.schema(S.ENRICHED_SCHEMA).parquet(sink_path)
 
@@ -177,13 +180,13 @@ _KEYED = {
 
 def run_keyed_report(spark: SparkSession, report: str, source_dir: str, clean_airports: DataFrame,
                      clean_airlines: DataFrame, output: str, checkpoint: str,
-                     fmt: str = "parquet") -> DataFrame:
+                     fmt: str = "parquet", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Keep one keyed report current over the flight stream and return its current rows.
 
     ``report`` is one of ``airline_delay``, ``airport_cancellations`` or
     ``daily_airport_departures``.
     """
     build, keys, values = _KEYED[report]
-    stream = build(enriched_flight_stream(spark, source_dir, clean_airports, clean_airlines, fmt))
+    stream = build(enriched_flight_stream(spark, source_dir, clean_airports, clean_airlines, fmt, files_per_trigger))
     upsert_by_batch(stream, output, checkpoint)
     return latest_rows(spark, output, keys, values)
