@@ -128,6 +128,8 @@ def fit_quality(sample: DataFrame, epochs: int = 4, rate: float = 0.05, decay: f
     drawn = sample.select(F.xxhash64("doc_id").alias("place"), "label", "text", "metadata").limit(TRAINING_ROWS)
     found = drawn.mapInArrow(extract, "place long, label int, ids binary, x binary")
     model = found.repartition(1).sortWithinPartitions("place").mapInArrow(learn, "weights binary, vectors binary").first()
+    if model is None:
+        return _fit([], epochs, rate, decay)
     return QualityModel(np.frombuffer(model.weights, np.float32), np.frombuffer(model.vectors, np.float32).reshape(-1, FACTORS))
 
 

@@ -107,6 +107,8 @@ def fit_toxicity(sample: DataFrame, epochs: int = 4, alpha: float = 1.0, beta: f
     drawn = sample.select(F.xxhash64("doc_id").alias("place"), "label", "text").limit(TRAINING_ROWS)
     found = drawn.mapInArrow(extract, "place long, label int, ids binary")
     model = found.repartition(1).sortWithinPartitions("place").mapInArrow(learn, "ids binary, weights binary, bias double").first()
+    if model is None:
+        return _fit([], epochs, alpha, beta, l1)
     return ToxicityModel(np.frombuffer(model.ids, np.int64), np.frombuffer(model.weights), model.bias)
 
 
