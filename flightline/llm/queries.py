@@ -25,6 +25,7 @@ from flightline.llm import (
     url_filter,
 )
 
+BATCH_BYTES = "4m"  # text that Spark hands to Python at a time
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 512  # tokens that a training sequence holds
 SCORE_LIMIT = 0.3  # score from which a classifier says yes
@@ -36,7 +37,12 @@ BLOCKED_PAGES = [("example.com", "/en/"), ("net", "/es/"), ("net", "/fr/")]
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A Parquet table of the folder."""
+    """A Parquet table of the folder.
+
+    Spark's Arrow batches are bounded by bytes for the session, since thousands of long texts in one batch
+    would take up most of an executor's memory outside its heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
