@@ -23,6 +23,7 @@ STEPS = 3  # re-estimations
 LEAST_SPREAD = 0.1  # standard deviation that a statistic has at least, so that near-constant ones reject nobody
 LEAST_ROWS = 50  # texts that a group needs for an estimate; smaller groups aren't judged by distance
 CUTOFF = 45.0  # squared distance from which a text is an outlier
+BROADCAST_GROUPS = 20_000  # groups whose estimates are sent to every executor; more are joined by a shuffle
 MEDIAN_OF_CHI_SQUARE = {3: 2.366, 4: 3.357, 5: 4.351}  # by number of statistics
 
 # Transformed statistics that texts are compared by.
@@ -105,15 +106,21 @@ def robust_distances(rows: DataFrame, names: list[str]) -> DataFrame:
             estimate = estimate.withColumn(f"_c{i}{j}", wide**2 if i == j else F.lit(0.0))
     kept = ["_group", *(f"_m{i}" for i in range(len(names))), *(f"_l{i}{j}" for i in range(len(names)) for j in range(i + 1))]
     estimate = stored(_factor(estimate, names).select(*kept), "outlier-core")
+    few = estimate.count() <= BROADCAST_GROUPS
+
+    def sent(groups: DataFrame) -> DataFrame:
+        """Send a row per group to the rows, since a shuffle by group would put a large group in one task."""
+        return F.broadcast(groups) if few else groups
+
     for _ in range(STEPS):
-        near = _with_distance(rows, estimate, names).where(F.col("_distance").isNotNull())
+        near = _with_distance(rows, sent(estimate), names).where(F.col("_distance").isNotNull())
         limits = stored(near.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), "outlier-limits")
-        core = near.select("_group", "_distance", *names).join(limits, "_group").where(F.col("_distance") <= F.col("_limit"))
+        core = near.select("_group", "_distance", *names).join(sent(limits), "_group").where(F.col("_distance") <= F.col("_limit"))
         estimate = stored(_factor(core.groupBy("_group").agg(*_moments(names)), names).select(*kept), "outlier-core")
-    measured = _with_distance(rows, estimate, names)
+    measured = _with_distance(rows, sent(estimate), names)
     scale = stored(measured.groupBy("_group").agg(F.percentile_approx("_distance", 0.5).alias("_median")), "outlier-scale")
     factor = F.greatest(F.col("_median") / MEDIAN_OF_CHI_SQUARE[len(names)], F.lit(1.0))
-    return measured.join(scale, "_group", "left").withColumn("_distance", F.col("_distance") / factor)
+    return measured.join(sent(scale), "_group", "left").withColumn("_distance", F.col("_distance") / factor)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
