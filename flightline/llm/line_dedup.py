@@ -1,10 +1,9 @@
 """Removal of runs of lines that an earlier place already holds.
 
-Every LINES neighbouring lines of a text make a gram, and of each WINDOW neighbouring grams the
-one with the least hash is a fingerprint. So a repeated run of LINES + WINDOW - 1 lines or more
-is certain to share a fingerprint with its first copy, though only some positions are compared.
-Each fingerprint joins the first place that has it; the match is extended both ways as far as the
-lines agree, and the later run goes.
+A run is worth removing if it has RUN_WORDS words or RUN_LINES lines; shorter ones also recur by
+chance. From every line of a text, the shortest such run that starts there and the shortest one
+that ends there are looked up among all texts. Together these cover each line of any longer run, so
+a repeated run goes as a whole, and only its first copy stays.
 """
 
 from __future__ import annotations
@@ -17,71 +16,63 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flightline.llm.word_arrays import Words, mix, ngrams, slices
+from flightline.session import stored
 
-LINES = 3
-WINDOW = 3
-REACH = LINES + WINDOW  # lines on each side of a fingerprint that a match is extended over
-_ROW = "doc_id long, version long, gram long, position int, before array<long>, after array<long>"
+RUN_WORDS = 10
+RUN_LINES = 3
+_ROW = "doc_id long, version long, gram long, position int, lines int"
 
 
 def _line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text row, line number and hash (of the words) of every line that has a word."""
+    """Text row, number of words and hash (of the words) of every line that has a word."""
     breaks = np.flatnonzero(words.data == ord("\n"))
     line = np.searchsorted(breaks, words.starts)
     row = words.text_of_word()
     new = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (row[1:] != row[:-1]))[: len(line)])
-    place = np.arange(len(line)) - np.repeat(new, np.diff(np.append(new, len(line)))) if len(new) else new
+    sizes = np.diff(np.append(new, len(line)))
+    place = np.arange(len(line)) - np.repeat(new, sizes) if len(new) else new
     total = np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)), new) if len(new) else words.hashes
-    return row[new], (line - np.searchsorted(breaks, words.offsets[:-1])[row])[new], total
+    return row[new], sizes, total
+
+
+def _shortest_runs(row: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """For each number of lines, where runs of that many start from which no line can be left out at one of the ends."""
+    before = np.append(0, np.cumsum(sizes))
+    for lines in range(1, RUN_LINES + 1):
+        at = np.arange(max(0, len(row) - lines + 1))
+        at = at[row[at] == row[at + lines - 1]]
+        if lines < RUN_LINES:
+            at = at[before[at + lines] - before[at] >= RUN_WORDS]
+        shorter = np.minimum(before[at + lines - 1] - before[at], before[at + lines] - before[at + 1])
+        yield lines, at[shorter < RUN_WORDS]
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        row, _, hashes = _line_hashes(Words(batch.column("text"), lower=False))
-        bounds = np.searchsorted(row, np.arange(batch.num_rows + 1))
-        out: list[list] = [[], [], [], [], []]
-        for text, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            grams = ngrams(hashes[a:b], LINES)
-            if not len(grams):
-                continue
-            width = min(WINDOW, len(grams))
-            windows = np.lib.stride_tricks.sliding_window_view(grams, width)
-            own = hashes[a:b].view(np.int64)
-            for at in np.unique(windows.argmin(axis=1) + np.arange(len(windows))).tolist():
-                values = text, grams[at].view(np.int64), at, own[max(0, at - REACH) : at][::-1], own[at + LINES : at + LINES + REACH]
-                for column, value in zip(out, values, strict=True):
-                    column.append(value)
-        rows = pa.array(out[0], pa.int64())
-        lists = [pa.array(x, pa.list_(pa.int64())) for x in out[3:]]
-        columns = [batch.column("doc_id").take(rows), batch.column("version").take(rows), pa.array(out[1], pa.int64()), pa.array(out[2], pa.int32())]
-        yield pa.record_batch(columns + lists, ["doc_id", "version", "gram", "position", "before", "after"])
-
-
-def _agreeing(side: str):
-    """How many lines next to a fingerprint agree with those next to its first copy."""
-    same = F.zip_with(f"{side}", f"first.{side}", lambda x, y: F.coalesce(x == y, F.lit(False)))
-    differs = F.array_position(same, F.lit(False))
-    return F.when(differs > 0, differs - 1).otherwise(F.size(same)).cast("int")
+        row, sizes, hashes = _line_hashes(Words(batch.column("text"), lower=False))
+        first = np.searchsorted(row, np.arange(batch.num_rows))
+        for lines, at in _shortest_runs(row, sizes):
+            text = pa.array(row[at])
+            grams, position = ngrams(hashes, lines)[at].view(np.int64), (at - first[row[at]]).astype(np.int32)
+            columns = [batch.column("doc_id").take(text), batch.column("version").take(text), pa.array(grams), pa.array(position), pa.array(np.full(len(at), lines, np.int32))]
+            yield pa.record_batch(columns, ["doc_id", "version", "gram", "position", "lines"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
     """(doc_id, version, runs): the runs of lines to remove, as ranges [start, end) of the lines with words.
 
-    ``version`` is the hash of the text. A run is compared with the first place, by doc_id and
-    position, of its fingerprint. Where both overlap, the first one stays whole.
+    ``version`` is the hash of the text. The first place of a run, by doc_id and position, stays.
     """
     keyed = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
     found = keyed.mapInArrow(_fingerprints, _ROW)
-    place = F.struct("doc_id", "version", "position", "before", "after")
-    first = found.groupBy("gram").agg(F.min(place).alias("first"), F.count("*").alias("places")).where("places > 1").drop("places")
-    own, other = (F.struct(*(F.col(f"{x}{name}") for name in ("doc_id", "version", "position"))) for x in ("", "first."))
-    later = found.join(first, "gram").where(own > other)
+    first = found.groupBy("gram").agg(F.min(F.struct("doc_id", "version", "position")).alias("first"), F.count("*").alias("places"))
+    # Stored, so that the join can split the places of a very common line.
+    first = stored(first.where("places > 1").drop("places"), "repeated-lines")
+    later = found.join(first, "gram").where(F.struct("doc_id", "version", "position") > F.col("first"))
     same_text = (F.col("doc_id") == F.col("first.doc_id")) & (F.col("version") == F.col("first.version"))
-    start = F.col("position") - _agreeing("before")
-    end = F.col("position") + LINES + _agreeing("after")
     # Within a text, copies start after the end of what they repeat.
-    start = F.when(same_text, F.greatest(F.col("position"), F.col("first.position") + LINES)).otherwise(start)
-    runs = later.select("doc_id", "version", F.struct(start.cast("int").alias("start"), end.cast("int").alias("end")).alias("run"))
+    start = F.when(same_text, F.greatest(F.col("position"), F.col("first.position") + F.col("lines"))).otherwise(F.col("position"))
+    runs = later.select("doc_id", "version", F.struct(start.alias("start"), (F.col("position") + F.col("lines")).alias("end")).alias("run"))
     return runs.where("run.start < run.end").groupBy("doc_id", "version").agg(F.collect_set("run").alias("runs"))
 
 

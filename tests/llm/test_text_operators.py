@@ -90,6 +90,35 @@ def test_lines_go_after_their_first_copy(spark):
     assert found == {0: texts[0], 1: "own\n\nend", 2: texts[2], 3: None, 4: ""}
 
 
+def test_single_lines_and_pairs_go_by_their_words(spark):
+    long, pair = " ".join(f"w{k}" for k in range(12)), "six words are in this line\nand six more are in this"
+    texts = [f"{long}\na\n{pair}", long, f"b\n{long}\nc", f"{pair}\nd", f"a\ne\n{long}\na", f"x {long}\nsix words are in this line"]
+    found = {x.doc_id: x.text for x in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    assert found == {0: texts[0], 1: "", 2: "b\nc", 3: "d", 4: "a\ne", 5: texts[5]}
+
+
+def test_every_line_of_a_repeated_run_goes(spark):
+    rng = random.Random(7)
+    texts = ["\n".join(" ".join(rng.choices("ab", k=rng.choice([1, 2, 9, 11]))) for _ in range(rng.randint(1, 9))) for _ in range(150)]
+    texts += ["\n".join(rng.choice(texts).split("\n")[:4] + rng.choice(texts).split("\n")[-3:]) for _ in range(50)]
+    seen, expected = set(), {}
+    for k, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        for end in range(1, len(lines) + 1):
+            for start in range(end):
+                run = tuple(lines[start:end])
+                if run in seen and (len(run) >= 3 or len(" ".join(run).split()) >= 10):
+                    gone.update(range(start, end))
+        seen.update(tuple(lines[a:b]) for b in range(1, len(lines) + 1) for a in range(b))
+        expected[k] = gone
+    own_repeats = {k for k, text in enumerate(texts) if len(set(text.split("\n"))) < text.count("\n") + 1}
+    found = {x.doc_id: x.text for x in line_dedup.remove_repeated_lines(documents(spark, texts)).collect()}
+    for k, text in enumerate(texts):
+        if k not in own_repeats:
+            assert found[k] == "\n".join(x for at, x in enumerate(text.split("\n")) if at not in expected[k])
+    assert len(own_repeats) < 150 and any(expected.values())
+
+
 def test_edited_benchmark_passages_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix potent jugs of ink"
     edited = item.replace("lazy", "sleepy").replace("seven wizards", "seven old wizards")
