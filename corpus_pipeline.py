@@ -1,7 +1,7 @@
 """From raw documents to a training mix: five stages, each over all that the one before it kept.
 
 Every stage takes (spark, docs, folder) and returns documents, which are written as Parquet and
-read back for the next stage. The last one tells how often each document enters the mix.
+read back for the next stage. The last one adds how often each document enters the mix.
 """
 
 from __future__ import annotations
@@ -40,8 +40,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Say how often each document is used, so that the languages get their shares."""
-    return queries.language_mix(docs, spark, folder)
+    """Add how often each document is used (rate and copies), so that the languages get their shares."""
+    return queries.language_mix(docs, spark, folder).select(*docs.columns, "rate", "copies")
 
 
 STAGES = [

@@ -91,14 +91,15 @@ def fit_rates(members: DataFrame, targets: list[float], floor: float = 0.0) -> C
     return rate
 
 
-def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 1.0) -> DataFrame:
-    """One row per document: doc_id, lang, source, n_words, memberships, rate and copies.
+def mix_to_targets(docs: DataFrame, labelled: DataFrame, targets: dict[str, float], floor: float = 1.0, columns: list[str] | None = None) -> DataFrame:
+    """The documents with all their columns (or the given ones), and n_words, memberships, rate and copies.
 
     ``labelled`` has (text, domain) rows and ``targets`` the wanted share of each domain. ``copies`` is
     the whole number of uses of a document: its rate, rounded up or down by a hash of its id so that
     the average is kept. With a floor of 1 no document is lost. Texts without words get the rate 1.
     """
     weights = word_weights(labelled.select("text", "domain"), list(targets))
-    members = stored(with_memberships(docs.select("doc_id", "lang", "source", "text"), weights).drop("text"), "domain-members")
+    kept = [name for name in columns or docs.columns if name not in ("n_words", "memberships")]
+    members = stored(with_memberships(docs, weights).select(*kept, "n_words", "memberships"), "domain-members")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
     return members.withColumn("rate", fit_rates(members, list(targets.values()), floor)).withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))

@@ -115,19 +115,19 @@ def repeated_passage_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def language_mix(docs: DataFrame, spark: SparkSession, folder: str) -> DataFrame:
-    """How often to use each document so that the languages get their shares of all words.
+def language_mix(docs: DataFrame, spark: SparkSession, folder: str, columns: list[str] | None = None) -> DataFrame:
+    """The documents, with how often to use each so that the languages get their shares of all words.
 
-    The classifier learns a language's words from reviewed documents of good quality.
+    ``columns`` are those to keep of the documents, all by default. The classifier learns a language's words from reviewed documents of good quality.
     """
     reviewed = table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(mixing.TRAINING_ROWS)
     labelled_docs = table(spark, folder, "documents").join(F.broadcast(reviewed), "doc_id").select("text", F.col("lang").alias("domain"))
-    return mixing.mix_to_targets(docs, labelled_docs, LANGUAGE_SHARES)
+    return mixing.mix_to_targets(docs, labelled_docs, LANGUAGE_SHARES, columns=columns)
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The rates of all documents for the target mix of languages."""
-    return language_mix(table(spark, folder, "documents"), spark, folder)
+    return language_mix(table(spark, folder, "documents"), spark, folder, ["doc_id", "lang", "source"])
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from flightline.llm import decontamination, line_dedup, mixing, quality_outliers, queries, url_filter
 from flightline.llm.labelled import labelled_sample
 from flightline.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -159,6 +160,15 @@ def test_mix_meets_its_targets(spark):
     assert all(x.copies >= 1 for x in found) and len(found) == 27
 
 
+def test_the_mix_holds_the_texts(spark, tmp_path):
+    docs = documents(spark, ["uno dos tres", "one two three", None])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(0, 1, 0), (1, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    mixed = corpus_pipeline.mix_languages(spark, docs, str(tmp_path))
+    assert mixed.columns == [*docs.columns, "rate", "copies"]
+    assert sorted(mixed.select(*docs.columns).collect()) == sorted(docs.collect())
+
+
 @pytest.mark.parametrize("label", ["toxic", "quality"])
 def test_classifiers_on_held_out_texts(spark, label):
     rng = random.Random(5)
