@@ -4,6 +4,7 @@ Every (language, source) group gets a robust mean and covariance of its transfor
 statistics by the minimum covariance determinant method: starting from medians, each step
 re-estimates both from the three quarters of the texts that lie closest so far, so that
 junk can't pull the estimate towards itself. Texts at a large Mahalanobis distance go.
+A small group is judged by the estimate of its language, and a small language by that of all texts.
 Everything runs as built-in column functions and aggregations.
 """
 
@@ -21,8 +22,9 @@ MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75  # part of a group that its estimate rests on
 STEPS = 3  # re-estimations
 LEAST_SPREAD = 0.1  # standard deviation that a statistic has at least, so that near-constant ones reject nobody
-LEAST_ROWS = 50  # texts that a group needs for an estimate; smaller groups aren't judged by distance
+LEAST_ROWS = 50  # texts that a language, or a source within it, needs for an estimate of its own
 CUTOFF = 45.0  # squared distance from which a text is an outlier
+ALL_TEXTS = "*"  # name of the group that holds every text
 BROADCAST_GROUPS = 20_000  # groups whose estimates are sent to every executor; more are joined by a shuffle
 MEDIAN_OF_CHI_SQUARE = {3: 2.366, 4: 3.357, 5: 4.351}  # by number of statistics
 
@@ -78,7 +80,7 @@ def _factor(estimate: DataFrame, names: list[str]) -> DataFrame:
 
 def _with_distance(rows: DataFrame, estimate: DataFrame, names: list[str]) -> DataFrame:
     """Add the squared Mahalanobis distance of each row from its group's estimate, by forward substitution."""
-    joined = rows.join(estimate, "_group", "left")
+    joined = rows.join(estimate, "_group")
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"_m{i}") - sum((F.col(f"_l{i}{k}") * F.col(f"_z{k}") for k in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"_z{i}", rest / F.col(f"_l{i}{i}"))
@@ -91,15 +93,37 @@ def _moments(names: list[str]) -> list[Column]:
     return means + [F.covar_pop(names[i], names[j]).alias(f"_c{i}{j}") for i in range(len(names)) for j in range(i + 1)]
 
 
-def robust_distances(rows: DataFrame, names: list[str]) -> DataFrame:
+def _sent(groups: DataFrame, few: bool) -> DataFrame:
+    """Send a row per group to the rows, since a shuffle by group would put a large group in one task."""
+    return F.broadcast(groups) if few else groups
+
+
+def with_peers(rows: DataFrame) -> DataFrame:
+    """Set ``_group`` to the group that each row is judged by, and add ``_groups``, those whose estimates it counts for.
+
+    Rows come with their ``_language`` and, as ``_group``, the source within it.
+    """
+    sizes = stored(rows.groupBy("_language", "_group").agg(F.count("*").alias("_rows")), "group-sizes")
+    languages = sizes.groupBy("_language").agg(F.sum("_rows").alias("_spoken"), F.min("_rows").alias("_least"))
+    small_language = not languages.where(F.col("_spoken") < LEAST_ROWS).isEmpty()
+    own = F.when(F.col("_rows") >= LEAST_ROWS, F.col("_group"))
+    language = F.when((F.col("_least") < LEAST_ROWS) & (F.col("_spoken") >= LEAST_ROWS), F.col("_language"))
+    everyone = F.lit(ALL_TEXTS if small_language else None).cast("string")
+    peers = sizes.join(languages, "_language").select("_group", F.coalesce(own, language, everyone).alias("_judge"), F.array_compact(F.array(own, language, everyone)).alias("_groups"))
+    peers = stored(peers, "group-peers")
+    return rows.join(_sent(peers, peers.count() <= BROADCAST_GROUPS), "_group").drop("_group").withColumnRenamed("_judge", "_group")
+
+
+def robust_distances(judged: DataFrame, names: list[str]) -> DataFrame:
     """Add ``_distance``: the squared distance of each row's statistics from the core of its ``_group``.
 
-    Distances are scaled so that their median within a group is that of normal data. Groups with
-    fewer than LEAST_ROWS rows get null.
+    The core of a group comes from all rows that have it in ``_groups``. Distances are scaled so that
+    their median among these is that of normal data.
     """
+    rows = judged.select(F.explode("_groups").alias("_group"), *names)
     middle = [F.percentile_approx(name, 0.5).alias(f"_m{i}") for i, name in enumerate(names)]
     spread = [F.percentile_approx(name, [0.25, 0.75]).alias(f"_q{i}") for i, name in enumerate(names)]
-    estimate = rows.groupBy("_group").agg(F.count("*").alias("_rows"), *middle, *spread).where(F.col("_rows") >= LEAST_ROWS)
+    estimate = rows.groupBy("_group").agg(*middle, *spread)
     for i in range(len(names)):
         for j in range(i + 1):
             wide = (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0]) / 1.349
@@ -107,20 +131,15 @@ def robust_distances(rows: DataFrame, names: list[str]) -> DataFrame:
     kept = ["_group", *(f"_m{i}" for i in range(len(names))), *(f"_l{i}{j}" for i in range(len(names)) for j in range(i + 1))]
     estimate = stored(_factor(estimate, names).select(*kept), "outlier-core")
     few = estimate.count() <= BROADCAST_GROUPS
-
-    def sent(groups: DataFrame) -> DataFrame:
-        """Send a row per group to the rows, since a shuffle by group would put a large group in one task."""
-        return F.broadcast(groups) if few else groups
-
     for _ in range(STEPS):
-        near = _with_distance(rows, sent(estimate), names).where(F.col("_distance").isNotNull())
+        near = _with_distance(rows, _sent(estimate, few), names)
         limits = stored(near.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), "outlier-limits")
-        core = near.select("_group", "_distance", *names).join(sent(limits), "_group").where(F.col("_distance") <= F.col("_limit"))
+        core = near.select("_group", "_distance", *names).join(_sent(limits, few), "_group").where(F.col("_distance") <= F.col("_limit"))
         estimate = stored(_factor(core.groupBy("_group").agg(*_moments(names)), names).select(*kept), "outlier-core")
-    measured = _with_distance(rows, sent(estimate), names)
+    measured = _with_distance(rows, _sent(estimate, few), names)
     scale = stored(measured.groupBy("_group").agg(F.percentile_approx("_distance", 0.5).alias("_median")), "outlier-scale")
     factor = F.greatest(F.col("_median") / MEDIAN_OF_CHI_SQUARE[len(names)], F.lit(1.0))
-    return measured.join(sent(scale), "_group", "left").withColumn("_distance", F.col("_distance") / factor)
+    return _with_distance(judged, _sent(estimate, few), names).join(_sent(scale, few), "_group").withColumn("_distance", F.col("_distance") / factor)
 
 
 def judge_quality(docs: DataFrame) -> DataFrame:
@@ -128,13 +147,14 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Texts with fewer than MIN_WORDS words, or with more than half of their words in repeated windows,
     fail at once and take no part in the estimates. The others are kept unless they are outliers
-    among the documents of their language and source; a null language or source is a group of its own.
+    among the documents of their language and source; a null language or source counts as one of its own.
     """
-    group = F.concat_ws("\x00", *(F.coalesce(F.concat(F.lit("="), F.col(x).cast("string")), F.lit("")) for x in ("lang", "source")))
-    counted = text_statistics(docs.select("doc_id", "text", group.alias("_group"))).drop("text")
+    language, source = (F.coalesce(F.concat(F.lit("="), F.col(x).cast("string")), F.lit("")) for x in ("lang", "source"))
+    counted = text_statistics(docs.select("doc_id", "text", language.alias("_language"), F.concat_ws("\x00", language, source).alias("_group"))).drop("text")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     rows = stored(counted.withColumn("base_failed", failed), "text-statistics")
-    measured = robust_distances(rows.where(~F.col("base_failed")).withColumns({name: F.expr(x) for name, x in STATISTICS.items()}), list(STATISTICS))
+    passed = rows.where(~F.col("base_failed")).withColumns({name: F.expr(x) for name, x in STATISTICS.items()})
+    measured = robust_distances(with_peers(passed), list(STATISTICS))
     columns = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
-    judged = measured.select(*columns, F.coalesce(F.col("_distance") <= CUTOFF, F.lit(True)).alias("kept"), F.col("_distance").alias("distance"))
+    judged = measured.select(*columns, (F.col("_distance") <= CUTOFF).alias("kept"), F.col("_distance").alias("distance"))
     return judged.unionByName(rows.where("base_failed").select(*columns, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance")))

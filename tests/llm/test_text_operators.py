@@ -151,6 +151,17 @@ def test_text_statistics_and_outliers(spark, texts):
     assert all(found[k].kept or found[k].base_failed for k in range(80))
 
 
+def test_small_groups_are_judged_by_larger_ones(spark, texts):
+    # Made-up junk in a source and in a language with few documents.
+    junk = " ".join(f"w{k}###$$$%%%" for k in range(80))
+    rows = [(k, f"{x} tail", "en", "large") for k, x in enumerate(texts[:40] * 2)]
+    rows += [(100, texts[0], "en", "small"), (101, junk, "en", "small"), (102, texts[1], "fr", None), (103, junk, "fr", None)]
+    for least in (0, 60):  # with all documents, and where no group is large
+        docs = spark.createDataFrame([x for x in rows if x[0] >= least], "doc_id long, text string, lang string, source string")
+        found = {x.doc_id: x.kept for x in quality_outliers.judge_quality(docs).collect()}
+        assert {k: found[k] for k in range(100, 104)} == {100: True, 101: False, 102: True, 103: False}
+
+
 def test_mix_meets_its_targets(spark):
     docs = documents(spark, ["uno dos tres " * 10] * 5 + ["one two three " * 10] * 20 + ["", None])
     labelled = spark.createDataFrame([("uno dos tres", "es"), ("one two three", "en")], "text string, domain string")
