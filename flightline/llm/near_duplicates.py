@@ -118,11 +118,11 @@ _NODE = "set_id long, tree int, node long"
 
 
 def _leaves(classes: DataFrame) -> DataFrame:
-    """(node, set_id) of every leaf with at least two members and at most LEAF_SETS (or one more)."""
+    """(node, set_id) of every leaf with at least two members and about LEAF_SETS at most."""
     nodes = classes.select("set_id", "tokens").mapInArrow(_first_nodes, _NODE)
     found = None
     for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size"), F.min("set_id").alias("pivot")).where("size > 1")
+        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
         nodes = stored(nodes.join(sizes, "node"), "tree-nodes")
         small = nodes.where(F.col("size") <= LEAF_SETS).select("node", "set_id")
         found = small if found is None else found.union(small)
@@ -133,12 +133,11 @@ def _leaves(classes: DataFrame) -> DataFrame:
             if depth == FIRST_DEPTH:
                 large = large.join(classes.select("set_id", "tokens"), "set_id")
             nodes = large.select("set_id", "tree", "node", "tokens").mapInArrow(_next_nodes(depth), f"{_NODE}, tokens binary")
-    # Sets that agree on so many tokens are nearly equal: compare them in parts that share one member.
-    parts = F.ceil(F.col("size") / LEAF_SETS)
-    member = large.select("node", F.pmod(F.xxhash64("set_id"), parts).alias("part"), "set_id")
-    pivots = large.select("node", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), F.col("pivot").alias("set_id"))
-    both = member.union(pivots).distinct()
-    return found.union(both.select(F.xxhash64("node", "part").alias("node"), "set_id"))
+    # Sets that agree on so many tokens are nearly equal, and more tokens would hardly part them: compare them block against block.
+    blocks = F.ceil(2 * F.col("size") / LEAF_SETS)
+    member = large.select("node", "set_id", F.pmod(F.xxhash64("set_id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    pair = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
+    return found.union(member.where("own != other").select(pair.alias("node"), "set_id"))
 
 
 def _compare(percent: int):

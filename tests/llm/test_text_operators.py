@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from flightline.llm import decontamination, line_dedup, mixing, quality_outliers, queries, url_filter
+from flightline.llm import near_duplicates as near_duplicates_module
 from flightline.llm.labelled import labelled_sample
 from flightline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from flightline.llm.quality_classifier import fit_quality, quality
@@ -56,6 +57,16 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert without_near_duplicates(documents(spark, texts), 85).count() == len(set(group))
 
 
+def test_large_last_nodes_are_compared_whole(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates_module, "LEAF_SETS", 4)
+    monkeypatch.setattr(near_duplicates_module, "LAST_DEPTH", near_duplicates_module.FIRST_DEPTH)
+    alike = spark.createDataFrame([(k, bytes(4 * near_duplicates_module.TOKENS)) for k in range(12)], "set_id long, tokens binary")
+    leaves = {}
+    for row in near_duplicates_module._leaves(alike).collect():
+        leaves.setdefault(row.node, set()).add(row.set_id)
+    assert {(a, b) for leaf in leaves.values() for a in leaf for b in leaf if a < b} == {(a, b) for b in range(12) for a in range(b)}
+
+
 def test_repeated_passages_match_every_window(spark, texts):
     seen, expected = set(), {}
     for k, text in enumerate(texts):
