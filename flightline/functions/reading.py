@@ -56,13 +56,18 @@ def read_double(c: Column | str) -> Column:
     )
 
 
-def read_int(c: Column | str) -> Column:
-    """Whole-number text (optionally with a zero fraction) to int; out-of-range is null."""
+def read_int(c: Column | str, target: T.DataType = T.IntegerType()) -> Column:
+    """Whole-number text (optionally with a zero fraction) to int (or ``target``); out-of-range is null."""
     s = _text(c)
     whole = F.substring_index(s, ".", 1)
     fraction = F.when(F.instr(s, ".") > 0, F.substring(s, F.instr(s, ".") + 1, 1 << 30)).otherwise(F.lit(""))
     valid = _only(whole, _DIGITS + "+-") & _only(fraction, "0")
-    return F.when(valid, whole.try_cast(T.IntegerType())).otherwise(F.lit(None).cast(T.IntegerType()))
+    return F.when(valid, whole.try_cast(target)).otherwise(F.lit(None).cast(target))
+
+
+def read_bigint(c: Column | str) -> Column:
+    """Whole-number text to a 64-bit number, by the rule of :func:`read_int`."""
+    return read_int(c, T.LongType())
 
 
 def read_date(c: Column | str) -> Column:
@@ -79,7 +84,7 @@ def read_string(c: Column | str) -> Column:
     return col.cast(T.StringType())
 
 
-_READERS = {"double": read_double, "int": read_int, "date": read_date, "string": read_string}
+_READERS = {"double": read_double, "int": read_int, "bigint": read_bigint, "date": read_date, "string": read_string}
 
 
 def read_as(c: Column | str, type_name: str, source_type: T.DataType | None = None) -> Column:
@@ -89,7 +94,7 @@ def read_as(c: Column | str, type_name: str, source_type: T.DataType | None = No
     say) its values pass unchanged: a value of the right type never fails.
     """
     col = F.col(c) if isinstance(c, str) else c
-    target = {"double": T.DoubleType(), "int": T.IntegerType(), "date": T.DateType(),
+    target = {"double": T.DoubleType(), "int": T.IntegerType(), "bigint": T.LongType(), "date": T.DateType(),
               "string": T.StringType()}[type_name]
     if source_type is not None and source_type == target:
         return col

@@ -18,6 +18,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flightline.operators.flight_times import turnarounds
 from flightline.session import stored
 
 CATEGORICAL = ["Airline_Code", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "_month", "_weekday", "_hour"]
@@ -92,3 +93,29 @@ def arrival_delay_model(enriched: DataFrame, test_months: int = 3, reg: float =
                            predictionCol="predicted_delay")
     model = Pipeline(stages=_feature_stages() + [lin]).fit(train)
     return model.transform(test).select(*ID_COLUMNS, "ARRIVAL_DELAY", "predicted_delay")
+
+
+GROUND_MINUTES = [0, 15, 30, 45, 60, 90, 120]  # ground times below which an aircraft may leave late
+
+
+def next_departure_delay_model(legs: DataFrame, test_months: int = 3, reg: float = 0.01) -> DataFrame:
+    """Predict how late an aircraft leaves again, once its inbound leg has landed.
+
+    What counts most is the time left until the planned departure. Its effect bends: below the time that a
+    turnaround takes, each minute less is a minute of delay. So the shortfall below several ground times enters,
+    beside the delays of the inbound leg and the hour. Learns from earlier months and predicts the last ones.
+    """
+    turned = turnarounds(legs).where("ACTUAL_DEPARTURE IS NOT NULL").select(
+        "DATE", "TAIL_NUMBER", "SCHEDULED_DEPARTURE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT",
+        (F.col("ACTUAL_DEPARTURE") - F.col("SCHEDULED_DEPARTURE")).alias("departure_delay"),
+        (F.col("SCHEDULED_DEPARTURE") - F.col("inbound.ACTUAL_ARRIVAL")).alias("left"),
+        (F.col("inbound.ACTUAL_ARRIVAL") - F.col("inbound.SCHEDULED_ARRIVAL")).cast("double").alias("inbound_arrival_delay"),
+        F.coalesce(F.col("inbound.ACTUAL_DEPARTURE") - F.col("inbound.SCHEDULED_DEPARTURE"), F.lit(0)).cast("double").alias("inbound_departure_delay"))
+    rows = stored(turned, "turnarounds")
+    shortfalls = {f"short_of_{m}": F.greatest(F.lit(m) - F.col("left"), F.lit(0)).cast("double") for m in GROUND_MINUTES}
+    data = rows.withColumns(shortfalls | {"hour": F.pmod(F.col("SCHEDULED_DEPARTURE") / 60, F.lit(24.0))})
+    train, test = split_recent_months(data, test_months)
+    features = VectorAssembler(inputCols=[*shortfalls, "inbound_arrival_delay", "inbound_departure_delay", "hour"], outputCol="features")
+    line = LinearRegression(featuresCol="features", labelCol="departure_delay", regParam=reg, predictionCol="predicted_delay")
+    model = Pipeline(stages=[features, line]).fit(train)
+    return model.transform(test).select("DATE", "TAIL_NUMBER", "SCHEDULED_DEPARTURE", "ORIGIN_AIRPORT", "DESTINATION_AIRPORT", "departure_delay", "predicted_delay")

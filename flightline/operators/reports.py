@@ -456,3 +456,32 @@ def late_aircraft_delay_share(enriched: DataFrame) -> DataFrame:
         F.sum(total).alias("cause_minutes"), F.sum("LATE_AIRCRAFT_DELAY").alias("late_aircraft_minutes"))
     return agg.withColumn("late_aircraft_share",
                           F.when(F.col("cause_minutes") > 0, F.col("late_aircraft_minutes") / F.col("cause_minutes")))
+
+
+def airline_delay_against_peers(enriched: DataFrame) -> DataFrame:
+    """Per airline name: mean departure delay beside the usual one at the same airports and times of day.
+
+    Flights are summed per airline, airport and day part; what is usual is then worked out over these sums.
+    """
+    cells = enriched.groupBy("Airline_Name", "ORIGIN_AIRPORT", "DAY_PART").agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("DEPARTURE_DELAY").alias("delay"))
+    peers = Window.partitionBy("ORIGIN_AIRPORT", "DAY_PART")
+    usual = F.sum("delay").over(peers) / F.sum("flights").over(peers)
+    return cells.withColumn("usual", usual * F.col("flights")).groupBy("Airline_Name").agg(
+        F.sum("flights").alias("flights"), (F.sum("delay") / F.sum("flights")).alias("avg_departure_delay"),
+        (F.sum("usual") / F.sum("flights")).alias("usual_delay"))
+
+
+def delay_totals_with_subtotals(enriched: DataFrame) -> DataFrame:
+    """Flights and delay minutes by airline, airport and month, with every subtotal and the grand total.
+
+    The flights are summed once at the finest level; the eight levels come from these sums.
+    """
+    by = ["Airline_Name", "Origin_Airport_Name", "month"]
+    finest = enriched.withColumn("month", F.trunc("DATE", "month")).groupBy(*by).agg(
+        F.count(F.lit(1)).alias("flights"), F.sum("DEPARTURE_DELAY").alias("delay_minutes"))
+    totals = finest.cube(*by).agg(
+        *[F.grouping(c).alias(f"all_{c}") for c in by], F.sum("flights").alias("flights"), F.sum("delay_minutes").alias("delay_minutes"))
+    named = F.concat_ws(",", *[F.when(F.col(f"all_{c}") == 0, c) for c in by])
+    level = F.when(named == "", "total").otherwise(named)
+    return totals.select(level.alias("level"), *by, "flights", "delay_minutes")

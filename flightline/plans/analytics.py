@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flightline.operators import connections
 from flightline.operators import quality as Q
 from flightline.operators import reports as R
 from flightline.plans.tables import enrich_flights, with_cleaning
@@ -143,6 +144,21 @@ def late_aircraft_delay_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.late_aircraft_delay_share(enrich_flights(spark, data_dir))
 
 
+def airline_delay_against_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each airline's mean departure delay beside what is usual at the same airports and times of day."""
+    return R.airline_delay_against_peers(enrich_flights(spark, data_dir))
+
+
+def delay_totals_with_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and delay minutes by airline, airport and month, with all subtotals."""
+    return R.delay_totals_with_subtotals(enrich_flights(spark, data_dir))
+
+
+def cancelled_flight_alternatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours until the next flight on the same route for every cancelled flight."""
+    return connections.cancelled_flight_alternatives(enrich_flights(spark, data_dir))
+
+
 _HOURS = ('CASE WHEN DEPARTURE_HOUR <= ARRIVAL_HOUR THEN ARRIVAL_HOUR - DEPARTURE_HOUR '
           'WHEN DEPARTURE_HOUR > ARRIVAL_HOUR THEN ARRIVAL_HOUR + 24 - DEPARTURE_HOUR END')
 _PCT = "round(CAST({p} AS DOUBLE) / CAST({t} AS DOUBLE) * 100, 2)"
@@ -273,3 +289,26 @@ LATE_AIRCRAFT_DELAY_SHARE_SQL = with_cleaning("""
                sum(LATE_AIRCRAFT_DELAY) AS late_aircraft_minutes FROM enriched GROUP BY 1)
 SELECT ORIGIN_AIRPORT, cause_minutes, late_aircraft_minutes,
        CASE WHEN cause_minutes > 0 THEN late_aircraft_minutes / cause_minutes END AS late_aircraft_share FROM a""")
+
+AIRLINE_DELAY_AGAINST_PEERS_SQL = with_cleaning("""
+, compared AS (SELECT Airline_Name, DEPARTURE_DELAY, avg(DEPARTURE_DELAY) OVER (PARTITION BY ORIGIN_AIRPORT, DAY_PART) AS usual FROM enriched)
+SELECT Airline_Name, count(*) AS flights, avg(DEPARTURE_DELAY) AS avg_departure_delay, avg(usual) AS usual_delay FROM compared GROUP BY Airline_Name""")
+
+DELAY_TOTALS_WITH_SUBTOTALS_SQL = with_cleaning("""
+, dated AS (SELECT Airline_Name, Origin_Airport_Name, CAST(date_trunc('month', DATE) AS DATE) AS month, DEPARTURE_DELAY FROM enriched),
+totals AS (
+  SELECT concat_ws(',', CASE WHEN grouping(Airline_Name) = 0 THEN 'Airline_Name' END,
+      CASE WHEN grouping(Origin_Airport_Name) = 0 THEN 'Origin_Airport_Name' END, CASE WHEN grouping(month) = 0 THEN 'month' END) AS level,
+    Airline_Name, Origin_Airport_Name, month, count(*) AS flights, sum(DEPARTURE_DELAY) AS delay_minutes
+  FROM dated GROUP BY CUBE (Airline_Name, Origin_Airport_Name, month))
+SELECT * REPLACE (CASE WHEN level = '' THEN 'total' ELSE level END AS level) FROM totals""")
+
+CANCELLED_FLIGHT_ALTERNATIVES_SQL = with_cleaning("""
+, timed AS (SELECT *, (DATE - DATE '1970-01-01') * 24 + DEPARTURE_HOUR AS hours FROM enriched WHERE DATE IS NOT NULL),
+flown AS (SELECT ORIGIN_AIRPORT, DESTINATION_AIRPORT, Airline_Code, hours FROM timed WHERE CANCELLED = 0 AND DIVERTED = 0)
+SELECT DATE, Airline_Code, FLIGHT_NUMBER, ORIGIN_AIRPORT, DESTINATION_AIRPORT, DEPARTURE_HOUR,
+  (SELECT min(f.hours) FROM flown f WHERE f.ORIGIN_AIRPORT = c.ORIGIN_AIRPORT AND f.DESTINATION_AIRPORT = c.DESTINATION_AIRPORT
+     AND f.hours > c.hours) - hours AS wait_hours,
+  (SELECT min(f.hours) FROM flown f WHERE f.ORIGIN_AIRPORT = c.ORIGIN_AIRPORT AND f.DESTINATION_AIRPORT = c.DESTINATION_AIRPORT
+     AND f.Airline_Code = c.Airline_Code AND f.hours > c.hours) - hours AS own_airline_wait_hours
+FROM timed c WHERE CANCELLED = 1""")

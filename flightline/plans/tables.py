@@ -17,9 +17,12 @@ from flightline.operators import cleaning, joins
 from flightline.sources import files
 
 
-def load_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered flight row in the fixed 20-column typed schema."""
-    return files.load_flights(spark, data_dir)
+def load_flights(spark: SparkSession, data_dir: str, multiline: bool = True) -> DataFrame:
+    """Every delivered flight row in the fixed 20-column typed schema.
+
+    ``multiline=False`` lets Spark split a delimited file whose fields hold no line breaks.
+    """
+    return files.load_flights(spark, data_dir, multiline)
 
 
 def load_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,9 +35,9 @@ def load_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.load_airlines(spark, data_dir)
 
 
-def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_flights(spark: SparkSession, data_dir: str, multiline: bool = True) -> DataFrame:
     """Typed flights, deduplicated, without blank rows, numbers zero-filled."""
-    return cleaning.clean_flights(load_flights(spark, data_dir))
+    return cleaning.clean_flights(load_flights(spark, data_dir, multiline))
 
 
 def clean_airports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,9 +50,9 @@ def clean_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_dimension(load_airlines(spark, data_dir))
 
 
-def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_flights(spark: SparkSession, data_dir: str, multiline: bool = True) -> DataFrame:
     """Clean flights star-joined to both airports and the airline, with derived fields."""
-    return joins.enrich_flights(clean_flights(spark, data_dir), clean_airports(spark, data_dir),
+    return joins.enrich_flights(clean_flights(spark, data_dir, multiline), clean_airports(spark, data_dir),
                                 clean_airlines(spark, data_dir))
 
 

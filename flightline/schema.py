@@ -29,6 +29,23 @@ FLIGHT_TYPES: list[tuple[str, str]] = [
 ]
 FLIGHT_COLUMNS: list[str] = [name for name, _ in FLIGHT_TYPES]
 
+# Reports of flight times; all times are minutes since midnight at the start of DATE.
+FLIGHT_TIME_TYPES: list[tuple[str, str]] = [
+    ("DATE", "date"),
+    ("AIRLINE", "string"),
+    ("FLIGHT_NUMBER", "bigint"),
+    ("TAIL_NUMBER", "string"),
+    ("ORIGIN_AIRPORT", "string"),
+    ("DESTINATION_AIRPORT", "string"),
+    ("SCHEDULED_DEPARTURE", "bigint"),
+    ("ACTUAL_DEPARTURE", "bigint"),
+    ("SCHEDULED_ARRIVAL", "bigint"),
+    ("ACTUAL_ARRIVAL", "bigint"),
+    ("CANCELLED", "bigint"),
+    ("REVISION", "bigint"),
+]
+FLIGHT_TIME_COLUMNS: list[str] = [name for name, _ in FLIGHT_TIME_TYPES]
+
 AIRPORT_TYPES: list[tuple[str, str]] = [
     ("IATA_CODE", "string"),
     ("Airport", "string"),
@@ -97,6 +114,7 @@ def text_schema(columns: list[str]) -> T.StructType:
 
 
 FLIGHT_SCHEMA = struct_type(FLIGHT_TYPES)
+FLIGHT_TIME_SCHEMA = struct_type(FLIGHT_TIME_TYPES)
 AIRPORT_SCHEMA = struct_type(AIRPORT_TYPES)
 AIRLINE_SCHEMA = struct_type(AIRLINE_TYPES)
 ENRICHED_SCHEMA = struct_type(ENRICHED_TYPES)

@@ -108,22 +108,29 @@ def apply_types(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
 conform_types = apply_types
 
 
-def _load(spark, source, fields, name):
+def _load(spark, source, fields, name, multiline=True):
     if isinstance(source, DataFrame):
         raw = source
     else:
         path = source if source.rstrip("/").endswith((".parquet", ".csv", ".txt")) else table_path(
             spark, source, name)
-        raw = read_raw(spark, path, columns=[n for n, _ in fields])
+        raw = read_raw(spark, path, columns=[n for n, _ in fields], multiline=multiline)
     return apply_types(raw, fields)
 
 
-def load_flights(spark: SparkSession, source) -> DataFrame:
+def load_flights(spark: SparkSession, source, multiline: bool = True) -> DataFrame:
     """Flights in the fixed 20-column typed schema, one row per delivered row.
 
     ``source`` is a data folder, a file path, or an already-read raw DataFrame.
+    Delimited text whose fields hold no line breaks can be read with
+    ``multiline=False``: Spark then splits one large file over many tasks.
     """
-    return _load(spark, source, S.FLIGHT_TYPES, "flights")
+    return _load(spark, source, S.FLIGHT_TYPES, "flights", multiline)
+
+
+def load_flight_times(spark: SparkSession, source, multiline: bool = True) -> DataFrame:
+    """Reports of flight times in their fixed typed schema, one row per delivered row."""
+    return _load(spark, source, S.FLIGHT_TIME_TYPES, "flight_times", multiline)
 
 
 def load_airports(spark: SparkSession, source) -> DataFrame:

@@ -19,13 +19,16 @@ overwrite, so a replayed batch replaces its own output and nothing doubles.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightline import schema as S
 from flightline.functions.derived import percentage
-from flightline.operators import cleaning, joins
+from flightline.operators import cleaning, flight_times, joins
 from flightline.sources.files import apply_types
+from flightline.streaming.merged import MergedTable
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -110,26 +113,22 @@ def append_to_table(stream: DataFrame, table_path: str, checkpoint: str) -> None
          .option("path", table_path).option("checkpointLocation", checkpoint))
 
 
-def upsert_by_batch(stream: DataFrame, output: str, checkpoint: str) -> None:
-    """Write a keyed aggregate's updated rows per micro-batch, then stop.
+def process_by_batch(stream: DataFrame, write_batch: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand each micro-batch (the changed rows, for an aggregate) and its number to ``write_batch``, then stop.
 
-    Each micro-batch's changed rows go to ``output/batch_id=<id>`` with
-    overwrite, so a replayed batch rewrites its own folder; :func:`latest_rows`
-    reads the current result back.
+    A batch that was cut off is handed over again with the same number.
     """
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-
     _run(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(write_batch)
          .option("checkpointLocation", checkpoint))
 
 
-def latest_rows(spark: SparkSession, output: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The current keyed result: for each key, its row from the latest micro-batch that changed it."""
-    updates = spark.read.parquet(output)
-    latest = updates.groupBy(*keys).agg(
-        F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def latest_rows(keys: list[str], values: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """A merge that keeps, for each key, its row from the latest micro-batch that changed it."""
+    def merge(updates: DataFrame) -> DataFrame:
+        latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
+        return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    return merge
 
 
 # ------------------------------------------------------------------ keyed streaming reports
@@ -188,5 +187,32 @@ def run_keyed_report(spark: SparkSession, report: str, source_dir: str, clean_ai
     """
     build, keys, values = _KEYED[report]
     stream = build(enriched_flight_stream(spark, source_dir, clean_airports, clean_airlines, fmt, files_per_trigger))
-    upsert_by_batch(stream, output, checkpoint)
-    return latest_rows(spark, output, keys, values)
+    table = MergedTable(output, latest_rows(keys, values))
+    process_by_batch(stream, table.add, checkpoint)
+    return table.read(spark)
+
+
+# ------------------------------------------------------------------ flight times
+
+def run_flight_times(spark: SparkSession, source_dir: str, output: str, checkpoint: str,
+                     fmt: str = "parquet", files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Keep one row per leg current as reports and corrections arrive, and return the current legs.
+
+    The best report of a leg is a minimum over all its reports, so each micro-batch only adds its own best ones to
+    the table: no state is held, a correction counts however late it comes, and a lower revision changes nothing.
+    Rejected reports go to ``output/rejected`` with their reason, one folder per micro-batch.
+    """
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("latestFirst", False)
+    if fmt == "csv":
+        reader = reader.schema(S.text_schema(S.FLIGHT_TIME_COLUMNS)).option("header", True).option("escape", '"')
+    else:
+        reader = reader.schema(S.FLIGHT_TIME_SCHEMA)
+    reports = apply_types(reader.format(fmt).load(source_dir), S.FLIGHT_TIME_TYPES)
+    table = MergedTable(f"{output}/legs", flight_times.latest_reports)
+
+    def publish(batch: DataFrame, number: int) -> None:
+        flight_times.rejected_reports(batch).write.mode("overwrite").parquet(f"{output}/rejected/batch={number}")
+        table.add(flight_times.current_legs(batch), number)
+
+    process_by_batch(reports, publish, checkpoint)
+    return table.read(spark)

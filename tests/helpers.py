@@ -10,7 +10,7 @@ import duckdb
 def duck(data_dir: str):
     """A DuckDB connection with the raw tables of ``data_dir`` as views."""
     con = duckdb.connect()
-    for t in ["flights", "airports", "airlines"]:
+    for t in ["flights", "flight_times", "airports", "airlines"]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     return con
 

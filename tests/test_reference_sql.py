@@ -2,10 +2,10 @@
 
 import pytest
 
-from flightline.plans import analytics, export, network, quality, reports, rotation, tables
+from flightline.plans import analytics, export, flight_times, network, quality, reports, rotation, tables
 from tests.helpers import duck, frame_rows, rows_equal, sql_rows
 
-MODULES = [tables, reports, analytics, quality, rotation, network]
+MODULES = [tables, reports, analytics, quality, rotation, network, flight_times]
 # Reports whose row order is part of the result.
 ORDERED = {"top_delayed_airlines", "top_cancellation_airports", "long_haul_listing", "day_part_listing",
            "day_part_early_counts", "day_part_late_counts", "airline_flight_hours", "export_slice",
