@@ -66,36 +66,6 @@ def is_small(df: DataFrame, max_input_bytes: int = BROADCAST_MAX_INPUT_BYTES, ma
     return (size is None or size <= max_input_bytes) and df.count() <= max_rows
 
 
-def airport_role(airports: DataFrame, prefix: str) -> DataFrame:
-    """Airport columns renamed for one role: ``Origin_*`` or ``Destination_*``."""
-    return airports.select(*[F.col(src).alias(f"{prefix}_{alias}") for src, alias in S.AIRPORT_ROLE_FIELDS])
-
-
-def airline_role(airlines: DataFrame) -> DataFrame:
-    """Airline columns as ``Airline_IATA_CODE`` and ``Airline_Name``."""
-    return airlines.select(F.col("IATA_CODE").alias("Airline_IATA_CODE"),
-                           F.col("AIRLINE").alias("Airline_Name"))
-
-
-def join_origin(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Attach the airport whose code equals ``ORIGIN_AIRPORT`` (inner, exact text)."""
-    dim = broadcast_if_bounded(airport_role(airports, "Origin"))
-    return flights.join(dim, F.col("ORIGIN_AIRPORT") == F.col("Origin_IATA_CODE"), "inner")
-
-
-def join_destination(flights: DataFrame, airports: DataFrame) -> DataFrame:
-    """Attach the airport whose code equals ``DESTINATION_AIRPORT``."""
-    dim = broadcast_if_bounded(airport_role(airports, "Destination"))
-    return flights.join(dim, F.col("DESTINATION_AIRPORT") == F.col("Destination_IATA_CODE"), "inner")
-
-
-def join_airline(flights: DataFrame, airlines: DataFrame) -> DataFrame:
-    """Attach the airline whose code equals the flight's airline code."""
-    dim = broadcast_if_bounded(airline_role(airlines))
-    code = "Airline_Code" if "Airline_Code" in flights.columns else "AIRLINE"
-    return flights.join(dim, F.col(code) == F.col("Airline_IATA_CODE"), "inner")
-
-
 def enrich_flights(clean_flights: DataFrame, clean_airports: DataFrame,
                    clean_airlines: DataFrame) -> DataFrame:
     """The wide enriched flight table (34 columns).

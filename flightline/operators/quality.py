@@ -204,19 +204,22 @@ def route_distance_check(enriched: DataFrame) -> DataFrame:
                                        "Destination_Longitude").alias("great_circle_miles"))
 
 
-def flight_funnel(typed: DataFrame, clean_airports: DataFrame, clean_airlines: DataFrame,
+def counted_rows(typed: DataFrame) -> DataFrame:
+    """The distinct rows with the number of their ``_copies``."""
+    return typed.groupBy(*[F.col(f"`{c}`") for c in typed.columns]).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def flight_funnel(distinct: DataFrame, clean_airports: DataFrame, clean_airlines: DataFrame,
                   broadcast=None) -> DataFrame:
     """Flight row counts at each cleaning and join stage, from one pass over the flights.
 
-    Typed rows are grouped into distinct rows with their number of copies, so
-    the raw count is the sum of copies and the distinct count the number of
-    groups.  Distinct rows then carry flags: not blank, origin found,
+    Takes typed rows as :func:`counted_rows` gives them, so the raw count is the
+    sum of copies and the distinct count the number of rows.  These carry flags: not blank, origin found,
     destination found, airline found (left joins against the broadcast lookup
     keys), and one aggregation counts every stage: raw, distinct, non_blank,
     origin_joined, destination_joined, enriched.
     """
     bc = broadcast or (lambda d: d)
-    distinct = typed.groupBy(*[F.col(f"`{c}`") for c in typed.columns]).agg(F.count(F.lit(1)).alias("_copies"))
     ap = bc(clean_airports.select(F.col("IATA_CODE").alias("_ap")))
     o, d = ap.alias("_o"), ap.alias("_d")
     al = bc(clean_airlines.select(F.col("IATA_CODE").alias("_al")))

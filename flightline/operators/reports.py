@@ -126,17 +126,6 @@ def airline_hours_per_flight(enriched: DataFrame, few_airlines: bool = False) ->
         .select(*S.ENRICHED_COLUMNS, "hours_in_flights")
 
 
-def rank_day_parts(enriched: DataFrame, direction: str = "early", n: int | None = None) -> DataFrame:
-    """Day parts ranked by early (or late) departures; ``n`` keeps the first rows (a chart's bars)."""
-    ranked = day_part_delay_counts(enriched, direction)
-    return ranked.limit(n) if n is not None else ranked
-
-
-def project_columns(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Narrow a table to the columns a report shows."""
-    return df.select(*cols)
-
-
 def export_order() -> list[Column]:
     """All enriched columns ascending, nulls last: a total order for a reproducible export."""
     return [F.asc_nulls_last(c) for c in S.ENRICHED_COLUMNS]

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightline import schema as S
-from flightline.operators import joins
+from flightline.operators import cleaning, joins
 from flightline.operators import reports as R
+from flightline.operators.quality import counted_rows
 from flightline.plans import quality, tables
 from flightline.session import checkpoint_root, stored
 from flightline.sources.stores import CatalogTable, StoreError, typed_like
@@ -90,19 +91,20 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
                         reports_dir: str | None = None) -> BatchResult:
     """First task: load, clean, enrich, report, and replace the export table.
 
-    The enriched table is written once as Parquet to the shared folder; every report and the export
-    read only the columns they need from that copy. Reports and chart data are written below
-    ``reports_dir``, one folder each, replacing those of earlier runs. The export comes last, so a
-    report that fails leaves the earlier export in place.
+    The flights are read, typed and deduplicated once and kept as Parquet in the shared folder. Stage counts,
+    reports and the export start from that copy and read only the columns they need; what remains to be done
+    for them, filling and the joins to the lookups, needs no shuffle. Counts, reports and chart data are written
+    below ``reports_dir``, one folder each, replacing those of earlier runs. The export comes last, so a report
+    that fails leaves the earlier export in place.
     """
     store = store or default_store(spark)
     reports_dir = reports_dir or f"{checkpoint_root(spark)}/reports"
-    clean = tables.clean_flights(spark, data_dir)
+    counted = stored(counted_rows(tables.load_flights(spark, data_dir)), "distinct-flights")
+    clean = cleaning.fill_numeric_nulls(cleaning.drop_blank_rows(counted.drop("_copies")))
     airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
     enriched = joins.enrich_flights(clean, airports, airlines)
-    enriched = stored(enriched, "enriched-flights")
-    counts = quality.cleaning_funnel(spark, data_dir)
     reports = {
+        "cleaning_funnel": quality.cleaning_funnel(spark, data_dir, counted),
         "top_delayed_airlines": R.top_delayed_airlines(enriched),
         "airport_cancellation_rate": R.airport_cancellation_rate(enriched),
         "top_cancellation_airports": R.top_cancellation_airports(enriched),
@@ -113,6 +115,7 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
     for name, report in reports.items():
         report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")
         reports[name] = spark.read.schema(report.schema).parquet(f"{reports_dir}/{name}")
+    counts = reports.pop("cleaning_funnel")
     for row in counts.collect():
         log.info("rows %s/%s: %d", row.table_name, row.stage, row.row_count)
     store.replace(R.export_slice(enriched, n), num_partitions=8)

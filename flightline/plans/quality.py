@@ -29,11 +29,14 @@ def schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts of each input at every cleaning and join stage."""
-    typed = tables.load_flights(spark, data_dir)
+def cleaning_funnel(spark: SparkSession, data_dir: str, counted: DataFrame | None = None) -> DataFrame:
+    """Row counts of each input at every cleaning and join stage.
+
+    Jobs that already hold the distinct typed flights with their copies pass them as ``counted``.
+    """
+    counted = Q.counted_rows(tables.load_flights(spark, data_dir)) if counted is None else counted
     airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
-    flights = Q.flight_funnel(typed, airports, airlines, broadcast=joins.broadcast_if_bounded)
+    flights = Q.flight_funnel(counted, airports, airlines, broadcast=joins.broadcast_if_bounded)
     dims = Q.cleaning_funnel(
         Q.dimension_funnel_stages("airports", tables.load_airports(spark, data_dir), airports)
         + Q.dimension_funnel_stages("airlines", tables.load_airlines(spark, data_dir), airlines))
@@ -75,9 +78,10 @@ def quarantine_bad_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, accepted_path: str, quarantine_path: str) -> DataFrame:
-    """Validate the raw flights once, writing accepted typed rows and quarantined rows.
+    """Validate the raw flights, writing accepted typed rows and quarantined rows.
 
-    Both outputs are replaced on a rerun.  Returns the quarantined rows read back.
+    Each output is one pass without a shuffle; keeping validated rows for both would write the whole input once more.
+    Both are replaced on a rerun.  Returns the quarantined rows read back.
     """
     raw = _raw(spark, data_dir, "flights", S.FLIGHT_TYPES)
     accepted, quarantined = Q.quarantine_flights(raw)

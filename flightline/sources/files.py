@@ -76,13 +76,6 @@ def read_raw(spark: SparkSession, path: str, columns: list[str] | None = None,
     return normalize_headers(df)
 
 
-def read_csv(spark: SparkSession, path: str, fields: list[tuple[str, str]] | None = None,
-             multiline: bool = True) -> DataFrame:
-    """Read delimited text with a header row; with ``fields``, apply the fixed types to it."""
-    raw = read_raw(spark, path, fmt="csv", multiline=multiline)
-    return apply_types(raw, fields) if fields is not None else raw
-
-
 def normalize_headers(df: DataFrame, aliases: dict[str, str] | None = None) -> DataFrame:
     """Rename delivered header spellings (such as ``IATA CODE``) to the column names used here."""
     mapping = {k: v for k, v in (aliases or S.KEY_HEADER_ALIASES).items() if k in df.columns}
@@ -105,9 +98,6 @@ def apply_types(df: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:
     return df.select(*cols)
 
 
-conform_types = apply_types
-
-
 def _load(spark, source, fields, name, multiline=True):
     if isinstance(source, DataFrame):
         raw = source

@@ -144,8 +144,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = No
             raise StoreError(f"cannot write table {table}: {err}") from err
         return
     JdbcTable(df.sparkSession, url, table, dict(properties or {}), batch_size).replace(df, num_partitions)
-
-
-def read_jdbc_query(spark: SparkSession, url: str, sql: str, table: str, properties: dict | None = None) -> DataFrame:
-    """The result of ``sql``, executed by the database; errors name ``table``."""
-    return JdbcTable(spark, url, table, dict(properties or {})).query(sql)
