@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,14 @@ def components(links: DataFrame) -> DataFrame:
         labels = step.select("node", "label")
         if step.where("label != old").isEmpty():
             return labels
+
+
+def first_reachable(link: np.ndarray) -> np.ndarray:
+    """For each member of a small group, the first one that it can reach by links, given as a square table."""
+    np.fill_diagonal(link, True)
+    label = np.arange(len(link))
+    while True:
+        lower = np.where(link, label, len(link)).min(axis=1)
+        if (lower == label).all():
+            return label
+        label = lower

@@ -20,6 +20,7 @@ from flightline.llm import (
     quality_classifier,
     quality_outliers,
     repeated_passages,
+    simhash,
     token_counts,
     toxicity,
     url_filter,
@@ -139,3 +140,9 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """The benchmark items that documents hold, and how well they agree."""
     return decontamination.find_leaks(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint in hexadecimal digits, and the group of near-duplicates that it belongs to."""
+    found = simhash.simhash_groups(table(spark, folder, "documents"))
+    return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
