@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flightline.llm import (
+    alignment,
     decontamination,
     labelled,
     line_dedup,
@@ -25,9 +26,11 @@ from flightline.llm import (
     toxicity,
     url_filter,
 )
+from flightline.session import stored
 
 BATCH_BYTES = "4m"  # text that Spark hands to Python at a time
 TOKENIZER_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512  # tokens that a training sequence holds
 SCORE_LIMIT = 0.3  # score from which a classifier says yes
 NEAR_PERCENT = 85  # shared part of two documents' shingles that makes them near-duplicates
@@ -146,3 +149,13 @@ def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint in hexadecimal digits, and the group of near-duplicates that it belongs to."""
     found = simhash.simhash_groups(table(spark, folder, "documents"))
     return found.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers cover each document, with a digest of the groups that they form."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in (TOKENIZER_FILE, PIECE_FILE)]
+    with open(files[0], encoding="utf-8") as byte_level, open(files[1], "rb") as pieces:
+        aligned = alignment.align_tokens(table(spark, folder, "documents"), byte_level.read(), pieces.read())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    kept = stored(aligned.withColumn("groups_sha256", digest).drop("groups"), "aligned-tokens")
+    return alignment.with_link_counts(kept)

@@ -30,7 +30,7 @@ SLICE_BYTES = 4 << 20  # texts are counted in slices of about this size
 _NEVER = np.iinfo(np.int64).max
 
 
-def _byte_letters() -> dict[str, int]:
+def byte_letters() -> dict[str, int]:
     """The letter that stands for each byte in the vocabulary file: itself if printable, else the next free one from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = [x for x in range(256) if x not in printable]
@@ -45,7 +45,7 @@ class PairMerger:
         content = json.loads(definition)
         ids = content["model"]["vocab"]
         self.byte_ids = np.zeros(256, dtype=np.int64)
-        for letter, byte in _byte_letters().items():
+        for letter, byte in byte_letters().items():
             self.byte_ids[byte] = ids[letter]
         merges = [x.split(" ") if isinstance(x, str) else x for x in content["model"]["merges"]]
         left, right = np.array([[ids[a], ids[b]] for a, b in merges], dtype=np.int64).T
