@@ -12,6 +12,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -45,19 +46,23 @@ class WordTokens:
         self.first_bytes = [of_id.get(i, b"") for i in range(max(of_id) + 1)]
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
         self.second_bytes = [bytes.fromhex(m[1]) if (m := BYTE_PIECE.fullmatch(x)) else x.replace("▁", " ").encode() for x in names]
-        self.sizes = [np.array([len(x) for x in table]) for table in (self.first_bytes, self.second_bytes)]
+        self.sizes = [np.array([len(x) for x in table]) for table in (self.first_bytes, self.second_bytes)]  # bytes of each token
         self.known: tuple[dict[str, bytes], dict[str, bytes]] = ({}, {})  # packed ids of words
         self.broken: set[str] = set()  # words that one of the tokenizers doesn't give back byte for byte
 
     def _learn(self, words: list[str]) -> None:
         spaced = [" " + word for word in words]
+        data = "".join(spaced).encode()
+        ends = np.cumsum([len(x.encode()) for x in spaced])
         first = [x.ids for x in self.first.encode_batch(spaced, add_special_tokens=False)]
         both = (first, self.first_bytes), (self.second.encode(words, num_threads=1), self.second_bytes)
-        for known, (encoded, table) in zip(self.known, both, strict=True):
-            for word, text, ids in zip(words, spaced, encoded, strict=True):
-                known[word] = np.array(ids, "<u4").tobytes()
-                if b"".join(map(table.__getitem__, ids)) != text.encode():
-                    self.broken.add(word)
+        for known, size, (encoded, table) in zip(self.known, self.sizes, both, strict=True):
+            ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+            cuts = np.cumsum([0, *map(len, encoded)]).tolist()
+            known.update(zip(words, [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)], strict=True))
+            given_back = np.append(0, np.cumsum(size[ids]))[cuts[1:]]
+            if not np.array_equal(given_back, ends) or b"".join(map(table.__getitem__, ids.tolist())) != data:
+                self.broken.update(w for w, x, own in zip(words, spaced, encoded, strict=True) if b"".join(map(table.__getitem__, own)) != x.encode())
 
     def tokens(self, texts: list[str | None]) -> list[list[bytes]]:
         """For each tokenizer, the packed ids of each text; none if the text is empty or isn't given back byte for byte."""
@@ -112,7 +117,7 @@ def _group_texts(ids: list[np.ndarray], last: list[np.ndarray], texts: np.ndarra
     written = np.zeros(int(sizes[0].sum() + sizes[1].sum()), np.dtype([("id", "S7"), ("mark", "S1")]))
     written["mark"] = b","
     for first, size, own in ((starts, sizes[0], ids[0]), (starts + sizes[0], sizes[1], ids[1])):
-        written["id"][ranges(first, size)] = own.astype("S7")
+        written["id"][ranges(first, size)] = np.arange(own.max(initial=0) + 1).astype("S7")[own]
     written["mark"][starts + sizes[0] - 1] = b"|"
     written["mark"][starts + sizes[0] + sizes[1] - 1] = b";"
     cuts = np.append(starts, len(written))[np.searchsorted(of_group, np.arange(len(texts) + 1))]
@@ -147,7 +152,7 @@ def _align(texts: np.ndarray, short: list[bytes], long: list[bytes], sizes: list
         "n_a": counts[0],
         "n_b": counts[1],
         "n_groups": np.bincount(of_group, minlength=len(texts)),
-        "groups": _group_texts(ids, group_ends, texts, of_group),
+        "groups": pa.array(_group_texts(ids, group_ends, texts, of_group), pa.string()),
         "links": pa.ListArray.from_arrays(pa.array(bounds), pa.StructArray.from_arrays(fields, ["a", "b", "times"])),
     })
 
