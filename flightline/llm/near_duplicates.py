@@ -4,8 +4,12 @@ Texts with equal shingle sets form one class, and only classes are compared. Eve
 walks down several independent trees: a node is named by minwise tokens of the set, so that
 similar sets tend to walk together. Nodes with few members are compared exhaustively on the
 full sets; larger nodes branch again by a further token. A pair of sets with similarity s
-ends in the same leaf of a tree of depth d with probability s**d, and the trees are repeated
-until a link is practically never missed.
+ends in the same leaf of a tree of depth d with probability s**d, so branching ends at the depth
+to which all trees together still find practically every link.
+
+Nodes that are still large there hold groups of near-copies. They are dealt into parts that have a
+few members in common, which mostly connects the whole group in one pass. Only members that are
+not connected with most of their node yet are then compared with all of it, so no link is lost.
 """
 
 from __future__ import annotations
@@ -14,19 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flightline.llm.graph import components
+from flightline.llm.graph import components, first_reachable
 from flightline.session import stored
 from flightline.llm.word_arrays import Words, mix, ngrams, slices
 
 SHINGLE_WORDS = 5
 TREES = 16
 FIRST_DEPTH = 3  # tokens that name a tree's first nodes; the trees share none of these
-LAST_DEPTH = 24
+FOUND_LINKS = 0.99  # part of the links that the trees must find at any depth
 TOKENS = TREES * FIRST_DEPTH + 16  # minwise tokens of a set
 LEAF_SETS = 1000  # members of a node that are compared exhaustively
+SET_SHINGLES = 4000  # a node's size also counts its shingles: so many are as much as one member
+PIVOTS = 8  # members that all parts of a large node have in common
 BUCKET_BYTES = 8 << 20  # shingles that one task compares at a time
 BROADCAST_ROWS = 1_000_000  # ids that are sent to every executor; more are joined by a shuffle
 
@@ -96,8 +102,9 @@ def _first_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes = np.tile(np.arange(TREES, dtype=np.uint64), (len(tokens), 1))
         for depth in range(FIRST_DEPTH):
             nodes = mix(nodes + tokens[:, _PATHS[:, depth]] * np.uint64(0x9E3779B97F4A7C15), depth)
-        columns = [np.repeat(np.asarray(batch.column("set_id")), TREES), np.tile(np.arange(TREES, dtype=np.int32), len(tokens)), nodes.ravel().view(np.int64)]
-        yield pa.record_batch([pa.array(x) for x in columns], ["set_id", "tree", "node"])
+        set_id, n_shingles = (np.repeat(np.asarray(batch.column(name)), TREES) for name in ("set_id", "n_shingles"))
+        columns = [set_id, n_shingles, np.tile(np.arange(TREES, dtype=np.int32), len(tokens)), nodes.ravel().view(np.int64)]
+        yield pa.record_batch([pa.array(x) for x in columns], ["set_id", "n_shingles", "tree", "node"])
 
 
 def _next_nodes(depth: int):
@@ -108,36 +115,80 @@ def _next_nodes(depth: int):
             tokens = np.frombuffer(b"".join(batch.column("tokens").to_pylist()), np.uint32).reshape(-1, TOKENS).astype(np.uint64)
             own = tokens[np.arange(len(tokens)), _PATHS[np.asarray(batch.column("tree")), depth]]
             nodes = mix(np.asarray(batch.column("node")).view(np.uint64) + own * np.uint64(0x9E3779B97F4A7C15), depth)
-            columns = [batch.column("set_id"), batch.column("tree"), pa.array(nodes.view(np.int64)), batch.column("tokens")]
-            yield pa.record_batch(columns, ["set_id", "tree", "node", "tokens"])
+            columns = [batch.column("set_id"), batch.column("n_shingles"), batch.column("tree"), pa.array(nodes.view(np.int64)), batch.column("tokens")]
+            yield pa.record_batch(columns, ["set_id", "n_shingles", "tree", "node", "tokens"])
 
     return walk
 
 
-_NODE = "set_id long, tree int, node long"
+_NODE = "set_id long, n_shingles long, tree int, node long"
+
+
+def last_depth(percent: int) -> int:
+    """The deepest branching at which the trees find nearly all links of this similarity."""
+    depth = FIRST_DEPTH
+    while 1 - (1 - (percent / 100) ** (depth + 1)) ** TREES >= FOUND_LINKS:
+        depth += 1
+    return depth
+
 
+def _size(n_shingles: str = "n_shingles") -> Column:
+    """Size of a group of sets: its members, or more if they are long."""
+    return F.greatest(F.count("*"), F.ceil(F.sum(n_shingles) / SET_SHINGLES))
 
-def _leaves(classes: DataFrame) -> DataFrame:
-    """(node, set_id) of every leaf with at least two members and about LEAF_SETS at most."""
-    nodes = classes.select("set_id", "tokens").mapInArrow(_first_nodes, _NODE)
+
+def _leaves(classes: DataFrame, deepest: int) -> tuple[DataFrame, DataFrame | None]:
+    """(node, set_id) of the leaves with at least two members, and (node, set_id, n_shingles, size) of nodes that are too large for one."""
+    nodes = classes.select("set_id", "n_shingles", "tokens").mapInArrow(_first_nodes, _NODE)
     found = None
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        sizes = nodes.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
+    for depth in range(FIRST_DEPTH, deepest + 1):
+        sizes = nodes.groupBy("node").agg(_size().alias("size"), F.count("*").alias("members")).where("members > 1").drop("members")
         nodes = stored(nodes.join(sizes, "node"), "tree-nodes")
         small = nodes.where(F.col("size") <= LEAF_SETS).select("node", "set_id")
         found = small if found is None else found.union(small)
         large = nodes.where(F.col("size") > LEAF_SETS)
         if large.isEmpty():
-            return found
-        if depth < LAST_DEPTH:
+            return found, None
+        if depth < deepest:
             if depth == FIRST_DEPTH:
                 large = large.join(classes.select("set_id", "tokens"), "set_id")
-            nodes = large.select("set_id", "tree", "node", "tokens").mapInArrow(_next_nodes(depth), f"{_NODE}, tokens binary")
-    # Sets that agree on so many tokens are nearly equal, and more tokens would hardly part them: compare them block against block.
-    blocks = F.ceil(2 * F.col("size") / LEAF_SETS)
-    member = large.select("node", "set_id", F.pmod(F.xxhash64("set_id"), blocks).alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    pair = F.xxhash64("node", F.least("own", "other"), F.greatest("own", "other"))
-    return found.union(member.where("own != other").select(pair.alias("node"), "set_id"))
+            nodes = large.select("set_id", "n_shingles", "tree", "node", "tokens").mapInArrow(_next_nodes(depth), f"{_NODE}, tokens binary")
+    # Trees often end in the same large group; one node of each composition is enough.
+    made = large.groupBy("node").agg(F.bit_xor(F.xxhash64("set_id")).alias("members"), F.first("size").alias("size"))
+    distinct = made.groupBy("members", "size").agg(F.min("node").alias("node")).select("node")
+    return found, stored(large.select("node", "set_id", "n_shingles", "size").join(distinct, "node"), "large-nodes")
+
+
+def _share(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("set_id"), blocks)
+
+
+def _numbers(blocks: str) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(blocks) - 1))
+
+
+def _parts(large: DataFrame) -> DataFrame:
+    """(node, set_id): each large node in parts of its own that share PIVOTS members."""
+    parted = large.withColumn("parts", F.ceil(2 * F.col("size") / LEAF_SETS))
+    pivots = F.array(*[F.min(F.struct(F.xxhash64("set_id", F.lit(k)).alias("place"), F.col("set_id"))) for k in range(PIVOTS)])
+    shared = parted.groupBy("node", "parts").agg(pivots.alias("pivots")).select("node", "parts", F.inline("pivots"))
+    rows = parted.select("node", "set_id", _share(F.col("parts")).alias("part")).union(shared.select("node", "set_id", _numbers("parts").alias("part")))
+    return rows.select(F.xxhash64("node", "part").alias("node"), "set_id").distinct()
+
+
+def _unconnected(large: DataFrame, links: DataFrame) -> DataFrame | None:
+    """(node, set_id): every member that links don't connect with most of its large node, beside each other member; None if there is none."""
+    labels = components(links).select(F.col("node").alias("set_id"), "label")
+    members = large.join(labels, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+    most = members.groupBy("node", "label").count().groupBy("node").agg(F.max_by("label", "count").alias("most"))
+    apart = stored(members.join(most, "node").where("label != most").select("node", "set_id", "n_shingles"), "unconnected-sets")
+    if apart.isEmpty():
+        return None
+    blocks = apart.groupBy("node").agg(F.ceil(2 * _size() / LEAF_SETS).alias("blocks"))
+    both = blocks.join(large.select("node", F.ceil(2 * F.col("size") / LEAF_SETS).alias("parts")).distinct(), "node")
+    own = apart.join(both, "node").select("node", "set_id", _share(F.col("blocks")).alias("block"), _numbers("parts").alias("part"))
+    others = large.join(both, "node").select("node", "set_id", _numbers("blocks").alias("block"), _share(F.col("parts")).alias("part"))
+    return own.union(others).select(F.xxhash64("node", "block", "part").alias("node"), "set_id").distinct()
 
 
 def _compare(percent: int):
@@ -165,14 +216,7 @@ def _compare(percent: int):
                 holds[member[x:y], column[x:y] - first] = 1
                 common += holds @ holds.T
             union = sizes[a:b, None] + sizes[None, a:b] - common
-            link = 100 * common >= percent * union
-            np.fill_diagonal(link, True)
-            label = np.arange(b - a)
-            while True:
-                lower = np.where(link, label, b - a).min(axis=1)
-                if (lower == label).all():
-                    break
-                label = lower
+            label = first_reachable(100 * common >= percent * union)
             moved = np.flatnonzero(label != np.arange(b - a))
             pairs.append(np.stack([ids[a:b][moved], ids[a:b][label[moved]]]))
         a, b = np.concatenate(pairs, axis=1)
@@ -183,7 +227,16 @@ def _compare(percent: int):
 
 def _links(docs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) between set ids that connect all similar sets."""
-    leaves = _leaves(classes)
+    leaves, large = _leaves(classes, last_depth(percent))
+    if large is None:
+        return _compared(docs, classes, leaves, percent)
+    links = stored(_compared(docs, classes, leaves.union(_parts(large)), percent), "set-links")
+    rest = _unconnected(large, links)
+    return links if rest is None else links.union(_compared(docs, classes, rest, percent))
+
+
+def _compared(docs: DataFrame, classes: DataFrame, leaves: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that connect the similar sets within each leaf (node, set_id)."""
     # Trees often bring the same members together; one leaf of each composition is enough.
     made = leaves.groupBy("node").agg(F.bit_xor(F.xxhash64("set_id")).alias("members"), F.count("*").alias("size"))
     distinct = made.groupBy("members", "size").agg(F.min("node").alias("node")).select("node")

@@ -57,14 +57,30 @@ def test_near_duplicates_match_all_pairs(spark, texts):
     assert without_near_duplicates(documents(spark, texts), 85).count() == len(set(group))
 
 
-def test_large_last_nodes_are_compared_whole(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates_module, "LEAF_SETS", 4)
-    monkeypatch.setattr(near_duplicates_module, "LAST_DEPTH", near_duplicates_module.FIRST_DEPTH)
-    alike = spark.createDataFrame([(k, bytes(4 * near_duplicates_module.TOKENS)) for k in range(12)], "set_id long, tokens binary")
-    leaves = {}
-    for row in near_duplicates_module._leaves(alike).collect():
-        leaves.setdefault(row.node, set()).add(row.set_id)
-    assert {(a, b) for leaf in leaves.values() for a in leaf for b in leaf if a < b} == {(a, b) for b in range(12) for a in range(b)}
+def test_large_groups_lose_no_link(spark, monkeypatch):
+    """Chains and near-copies, in nodes that are all too large for one comparison."""
+    monkeypatch.setattr(near_duplicates_module, "LEAF_SETS", 20)
+    monkeypatch.setattr(near_duplicates_module, "last_depth", lambda percent: near_duplicates_module.FIRST_DEPTH)
+    rng = random.Random(2)
+    chain = [f"c{k}" for k in range(1000)]
+    texts = [" ".join(chain[k : k + 200]) for k in range(0, 400, 8)]
+    base = [f"n{k}" for k in range(150)]
+    for _ in range(300):
+        copy = base.copy()
+        copy[rng.randrange(150)] = "new"
+        texts.append(" ".join(copy))
+    sets = []
+    for text in texts:
+        words = text.split()
+        sets.append({tuple(words[k : k + 5]) for k in range(len(words) - 4)})
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if x == high else x for x in group]
+    found = {x.doc_id: x.component_id for x in near_duplicates(documents(spark, texts), 85).collect()}
+    assert [found[k] for k in range(len(texts))] == group and len(set(group)) < 60
 
 
 def test_repeated_passages_match_every_window(spark, texts):
