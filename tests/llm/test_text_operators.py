@@ -158,6 +158,17 @@ def test_edited_benchmark_passages_are_found(spark):
     assert decontamination.without_leaks(docs, benchmark.limit(0)).count() == 5
 
 
+def test_shared_prompts_are_no_leak_but_long_quotes_are(spark):
+    rng = random.Random(6)
+    prompt = "read the question below and choose the one best answer"
+    questions = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(12)) for _ in range(2000)]
+    long = " ".join(f"l{k}" for k in range(300))
+    benchmark = spark.createDataFrame([*enumerate(f"{prompt} {x}" for x in questions), (5000, long)], "item_id long, text string")
+    quote = " ".join(long.split()[90:190])
+    docs = documents(spark, [prompt, f"x {prompt} y", f"see {questions[7]} there", f"{prompt} {questions[8]}", f"as {quote} says", " ".join(long.split()[:30]), "w " * 50_000 + questions[9]])
+    assert {(x.doc_id, x.item_id) for x in decontamination.find_leaks(docs, benchmark).collect()} == {(2, 7), (3, 8), (4, 5000), (6, 9)}
+
+
 def test_url_rules_and_terms(spark):
     urls = ["http://a.com/x", "http://Example.com/en/1", "http://www.example.com/en/1", "http://notexample.org/casino-x",
             "http://x.org/casinos", "http://x.org/free/free", "http://x.org/free/win", "x", None]
