@@ -209,6 +209,27 @@ def test_mix_meets_its_targets(spark):
     assert all(x.copies >= 1 for x in found) and len(found) == 27
 
 
+def test_mix_of_overlapping_domains(spark, caplog):
+    rng = random.Random(8)
+    words = {"a": "one two three four five six".split(), "b": "four five six seven eight nine".split(), "c": "nine ten one zero".split()}
+    labelled = spark.createDataFrame([(" ".join(x), k) for k, x in words.items()], "text string, domain string")
+    texts = [" ".join(rng.choices(words[k], k=rng.randint(1, 40))) for k in "abbbbbcccccccccccc" * 20] + [None, "", "one " * 20_000]
+    targets = {"a": 0.3, "b": 0.5, "c": 0.2}
+    docs = documents(spark, texts).withColumns({"_buckets": F.lit(1), "n_words": F.lit("own"), "rate": F.lit(None)})
+    for floor in (0.0, 1.0):
+        mixed = mixing.mix_to_targets(docs, labelled, targets, floor)
+        assert len(set(mixed.columns)) == len(mixed.columns)
+        found = mixed.collect()
+        total = np.array([sum(x.rate * x.n_words * x.memberships[k] for x in found) for k in range(3)])
+        assert total / total.sum() == pytest.approx([0.3, 0.5, 0.2], rel=0.003)
+        assert {x.rate for x in found if x.n_words == 0} == {1.0} and min(x.rate for x in found) >= floor
+    assert not caplog.records
+    mixing.mix_to_targets(docs, labelled, {"a": 0.5, "d": 0.5}).collect()
+    mixing.mix_to_targets(docs.limit(0), labelled, targets).collect()
+    mixing.mix_to_targets(documents(spark, ["one four five"] * 9), labelled, {"a": 0.5, "b": 0.5}).collect()
+    assert "gets" in caplog.text
+
+
 def test_the_mix_holds_the_texts(spark, tmp_path):
     docs = documents(spark, ["uno dos tres", "one two three", None])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
