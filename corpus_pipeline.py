@@ -41,7 +41,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def mix_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Add how often each document is used (rate and copies), so that the languages get their shares."""
-    return queries.language_mix(docs, spark, folder).select(*docs.columns, "rate", "copies")
+    kept = [name for name in docs.columns if name not in ("rate", "copies")]
+    return queries.language_mix(docs, spark, folder).select(*kept, "rate", "copies")
 
 
 STAGES = [
