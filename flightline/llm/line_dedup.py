@@ -1,9 +1,11 @@
 """Removal of runs of lines that an earlier place already holds.
 
 A run is worth removing if it has RUN_WORDS words or RUN_LINES lines; shorter ones also recur by
-chance. From every line of a text, the shortest such run that starts there and the shortest one
-that ends there are looked up among all texts. Together these cover each line of any longer run, so
-a repeated run goes as a whole, and only its first copy stays.
+chance. The shortest such runs are the windows of a winnowing: of each window, only the line with the
+least hash is its fingerprint, and fingerprints are looked up among all texts. A repeated run holds a
+whole window, so it shares that window's fingerprint with its copy. Around shared fingerprints, matches are
+extended both ways: every window that has one is compared as a whole, and matching windows cover each
+line of any longer run. So a repeated run goes as a whole, and only its first copy stays.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ from flightline.session import stored
 
 RUN_WORDS = 10
 RUN_LINES = 3
-_ROW = "doc_id long, version long, gram long, position int, lines int"
+BROADCAST_ROWS = 1_000_000  # shared fingerprints that are sent to every executor; more are joined by a shuffle
+_ROW = "doc_id long, version long, gram long, position int, lines int, fingerprint long"
 
 
 def _line_hashes(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,15 +50,29 @@ def _shortest_runs(row: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, np
         yield lines, at[shorter < RUN_WORDS]
 
 
+def _least_lines(hashes: np.ndarray, at: np.ndarray, lines: int) -> np.ndarray:
+    """For each window of so many lines, where its line with the least hash is, the first among equals."""
+    return at + np.argmin(hashes[at[:, None] + np.arange(lines)], axis=1) if len(at) else at
+
+
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The least line of every window, once for each place."""
+    for batch in slices(batches):
+        row, sizes, hashes = _line_hashes(Words(batch.column("text"), lower=False))
+        places = [_least_lines(hashes, at, lines) for lines, at in _shortest_runs(row, sizes)]
+        yield pa.record_batch([pa.array(hashes[np.unique(np.concatenate(places))].view(np.int64))], ["fingerprint"])
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         row, sizes, hashes = _line_hashes(Words(batch.column("text"), lower=False))
         first = np.searchsorted(row, np.arange(batch.num_rows))
         for lines, at in _shortest_runs(row, sizes):
             text = pa.array(row[at])
             grams, position = ngrams(hashes, lines)[at].view(np.int64), (at - first[row[at]]).astype(np.int32)
-            columns = [batch.column("doc_id").take(text), batch.column("version").take(text), pa.array(grams), pa.array(position), pa.array(np.full(len(at), lines, np.int32))]
-            yield pa.record_batch(columns, ["doc_id", "version", "gram", "position", "lines"])
+            least = hashes[_least_lines(hashes, at, lines)].view(np.int64)
+            columns = [batch.column("doc_id").take(text), batch.column("version").take(text), *map(pa.array, (grams, position, np.full(len(at), lines, np.int32), least))]
+            yield pa.record_batch(columns, ["doc_id", "version", "gram", "position", "lines", "fingerprint"])
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
@@ -64,7 +81,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     ``version`` is the hash of the text. The first place of a run, by doc_id and position, stays.
     """
     keyed = docs.where("doc_id IS NOT NULL").select("doc_id", F.xxhash64("text").alias("version"), "text")
-    found = keyed.mapInArrow(_fingerprints, _ROW)
+    shared = stored(keyed.mapInArrow(_fingerprints, "fingerprint long").groupBy("fingerprint").count().where("count > 1").select("fingerprint"), "shared-fingerprints")
+    shared = F.broadcast(shared) if shared.count() <= BROADCAST_ROWS else shared
+    found = stored(keyed.mapInArrow(_windows, _ROW).join(shared, "fingerprint").drop("fingerprint"), "line-windows")
     first = found.groupBy("gram").agg(F.min(F.struct("doc_id", "version", "position")).alias("first"), F.count("*").alias("places"))
     # Stored, so that the join can split the places of a very common line.
     first = stored(first.where("places > 1").drop("places"), "repeated-lines")

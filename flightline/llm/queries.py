@@ -136,8 +136,8 @@ def document_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without runs of lines that an earlier place holds."""
-    docs = table(spark, folder, "documents")
-    return line_dedup.remove_repeated_lines(docs).select("doc_id", "text", (F.col("n_chars") - F.length("text")).alias("n_removed_chars"))
+    docs = table(spark, folder, "documents").select("doc_id", "text", F.length("text").alias("before"))
+    return line_dedup.remove_repeated_lines(docs).select("doc_id", "text", (F.col("before") - F.length("text")).cast("long").alias("n_removed_chars"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

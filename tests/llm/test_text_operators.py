@@ -147,6 +147,15 @@ def test_every_line_of_a_repeated_run_goes(spark):
     assert len(own_repeats) < 150 and any(expected.values())
 
 
+def test_only_the_least_line_of_a_window_is_looked_up():
+    text = "\n".join(f"line {k}" for k in range(300))
+    batch = pa.record_batch([pa.array([7]), pa.array([1]), pa.array([text])], ["doc_id", "version", "text"])
+    looked_up = {x for part in line_dedup._fingerprints(iter([batch])) for x in part.column("fingerprint").to_pylist()}
+    windows = pa.Table.from_batches(line_dedup._windows(iter([batch])))
+    assert windows.num_rows == 298 and looked_up == set(windows.column("fingerprint").to_pylist())
+    assert len(looked_up) < 200
+
+
 def test_edited_benchmark_passages_are_found(spark):
     item = "the quick brown fox jumps over the lazy dog while seven wizards mix potent jugs of ink"
     edited = item.replace("lazy", "sleepy").replace("seven wizards", "seven old wizards")
