@@ -1,9 +1,11 @@
 """Quality rules: texts whose statistics lie far outside those of their language and source.
 
 Every (language, source) group gets a robust mean and covariance of its transformed text
-statistics by the minimum covariance determinant method: starting from medians, each step
-re-estimates both from the three quarters of the texts that lie closest so far, so that
-junk can't pull the estimate towards itself. Texts at a large Mahalanobis distance go.
+statistics by the minimum covariance determinant method: each step re-estimates both from the three
+quarters of the texts that lie closest so far, which never makes the determinant of the covariance
+larger. After a few steps from several starts, the one with the least determinant goes on until
+it falls no more, so that junk can't pull the estimate towards itself. Texts at a large
+Mahalanobis distance go.
 A small group is judged by the estimate of its language, and a small language by that of all texts.
 Everything runs as built-in column functions and aggregations.
 """
@@ -20,7 +22,10 @@ SYMBOLS = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 CORE_SHARE = 0.75  # part of a group that its estimate rests on
-STEPS = 3  # re-estimations
+FIRST_STEPS = 2  # re-estimations from every start
+STEPS = 20  # further ones from the best start, at most
+LEAST_FALL = 1e-3  # fall of the determinant's logarithm that is worth another step
+SAMPLE_PARTS = 16  # one start takes one of so many parts of a group
 LEAST_SPREAD = 0.1  # standard deviation that a statistic has at least, so that near-constant ones reject nobody
 LEAST_ROWS = 50  # texts that a language, or a source within it, needs for an estimate of its own
 CUTOFF = 45.0  # squared distance from which a text is an outlier
@@ -78,9 +83,9 @@ def _factor(estimate: DataFrame, names: list[str]) -> DataFrame:
     return estimate
 
 
-def _with_distance(rows: DataFrame, estimate: DataFrame, names: list[str]) -> DataFrame:
+def _with_distance(rows: DataFrame, estimate: DataFrame, names: list[str], keys: list[str] | None = None) -> DataFrame:
     """Add the squared Mahalanobis distance of each row from its group's estimate, by forward substitution."""
-    joined = rows.join(estimate, "_group")
+    joined = rows.join(estimate, keys or "_group")
     for i, name in enumerate(names):
         rest = F.col(name) - F.col(f"_m{i}") - sum((F.col(f"_l{i}{k}") * F.col(f"_z{k}") for k in range(i)), F.lit(0.0))
         joined = joined.withColumn(f"_z{i}", rest / F.col(f"_l{i}{i}"))
@@ -114,6 +119,53 @@ def with_peers(rows: DataFrame) -> DataFrame:
     return rows.join(_sent(peers, peers.count() <= BROADCAST_GROUPS), "_group").drop("_group").withColumnRenamed("_judge", "_group")
 
 
+def _starts(rows: DataFrame, names: list[str]) -> DataFrame:
+    """First estimates of each group: from medians and quartiles, from all of its rows, and from a part of them."""
+    middle = [F.percentile_approx(name, 0.5).alias(f"_m{i}") for i, name in enumerate(names)]
+    spread = [F.percentile_approx(name, [0.25, 0.75]).alias(f"_q{i}") for i, name in enumerate(names)]
+    quartiles = rows.groupBy("_group").agg(*middle, *spread)
+    for i in range(len(names)):
+        for j in range(i + 1):
+            wide = (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0]) / 1.349
+            quartiles = quartiles.withColumn(f"_c{i}{j}", wide**2 if i == j else F.lit(0.0))
+    part = rows.where(F.pmod(F.xxhash64(*names), F.lit(SAMPLE_PARTS)) == 0)
+    found = [quartiles.drop(*(f"_q{i}" for i in range(len(names)))), *(x.groupBy("_group").agg(*_moments(names)) for x in (rows, part))]
+    numbered = [x.withColumn("_start", F.lit(k)) for k, x in enumerate(found)]
+    return numbered[0].unionByName(numbered[1]).unionByName(numbered[2])
+
+
+def least_determinant(rows: DataFrame, names: list[str]) -> DataFrame:
+    """Mean (``_m<i>``), Cholesky factor (``_l<i><j>``) and ``_determinant`` (its logarithm) of each ``_group``'s core of rows."""
+    factor = [f"_l{i}{j}" for i in range(len(names)) for j in range(i + 1)]
+    kept = ["_group", "_start", *(f"_m{i}" for i in range(len(names))), *factor]
+    determinant = sum((2 * F.log(f"_l{i}{i}") for i in range(len(names))), F.lit(0.0)).alias("_determinant")
+
+    def estimated(moments: DataFrame) -> DataFrame:
+        return stored(_factor(moments, names).select(*kept, determinant), "outlier-core")
+
+    def step(estimate: DataFrame) -> DataFrame:
+        keys = ["_group", "_start"]
+        near = _with_distance(rows.join(_sent(estimate.select(*keys), few), "_group"), _sent(estimate, few), names, keys).select(*keys, "_distance", *names)
+        limits = stored(near.groupBy(*keys).agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), "outlier-limits")
+        core = near.join(_sent(limits, few), keys).where(F.col("_distance") <= F.col("_limit"))
+        return estimated(core.groupBy(*keys).agg(*_moments(names)))
+
+    estimate = estimated(_starts(rows, names))
+    few = estimate.count() <= BROADCAST_GROUPS
+    for _ in range(FIRST_STEPS):
+        estimate = step(estimate)
+    least = F.min_by(F.struct(*estimate.columns), "_determinant").alias("_least")
+    best = stored(estimate.groupBy("_group").agg(least).select("_least.*"), "outlier-core")
+    for _ in range(STEPS):
+        further = step(best)
+        before = best.select("_group", F.col("_determinant").alias("_before"))
+        falling = not further.join(before, "_group").where(F.col("_determinant") < F.col("_before") - LEAST_FALL).isEmpty()
+        if not falling:
+            break
+        best = stored(best.union(further).groupBy("_group").agg(least).select("_least.*"), "outlier-core")
+    return best.drop("_start")
+
+
 def robust_distances(judged: DataFrame, names: list[str]) -> DataFrame:
     """Add ``_distance``: the squared distance of each row's statistics from the core of its ``_group``.
 
@@ -121,21 +173,8 @@ def robust_distances(judged: DataFrame, names: list[str]) -> DataFrame:
     their median among these is that of normal data.
     """
     rows = judged.select(F.explode("_groups").alias("_group"), *names)
-    middle = [F.percentile_approx(name, 0.5).alias(f"_m{i}") for i, name in enumerate(names)]
-    spread = [F.percentile_approx(name, [0.25, 0.75]).alias(f"_q{i}") for i, name in enumerate(names)]
-    estimate = rows.groupBy("_group").agg(*middle, *spread)
-    for i in range(len(names)):
-        for j in range(i + 1):
-            wide = (F.col(f"_q{i}")[1] - F.col(f"_q{i}")[0]) / 1.349
-            estimate = estimate.withColumn(f"_c{i}{j}", wide**2 if i == j else F.lit(0.0))
-    kept = ["_group", *(f"_m{i}" for i in range(len(names))), *(f"_l{i}{j}" for i in range(len(names)) for j in range(i + 1))]
-    estimate = stored(_factor(estimate, names).select(*kept), "outlier-core")
+    estimate = least_determinant(rows, names).drop("_determinant")
     few = estimate.count() <= BROADCAST_GROUPS
-    for _ in range(STEPS):
-        near = _with_distance(rows, _sent(estimate, few), names)
-        limits = stored(near.groupBy("_group").agg(F.percentile_approx("_distance", CORE_SHARE).alias("_limit")), "outlier-limits")
-        core = near.select("_group", "_distance", *names).join(_sent(limits, few), "_group").where(F.col("_distance") <= F.col("_limit"))
-        estimate = stored(_factor(core.groupBy("_group").agg(*_moments(names)), names).select(*kept), "outlier-core")
     measured = _with_distance(rows, _sent(estimate, few), names)
     scale = stored(measured.groupBy("_group").agg(F.percentile_approx("_distance", 0.5).alias("_median")), "outlier-scale")
     factor = F.greatest(F.col("_median") / MEDIAN_OF_CHI_SQUARE[len(names)], F.lit(1.0))

@@ -198,6 +198,25 @@ def test_text_statistics_and_outliers(spark, texts):
     assert all(found[k].kept or found[k].base_failed for k in range(80))
 
 
+def test_core_has_the_least_determinant(spark):
+    rng = np.random.default_rng(9)
+    data = {"x": rng.multivariate_normal([0, 0], [[1, 0.8], [0.8, 1]], 200), "y": rng.normal(0, 1, (120, 2))}
+    data["y"][:28] = [6, -6] + rng.normal(0, 0.05, (28, 2))
+    rows = spark.createDataFrame([(g, *map(float, x)) for g, own in data.items() for x in own], "_group string, a double, b double")
+    found = {x._group: x._determinant for x in quality_outliers.least_determinant(rows, ["a", "b"]).collect()}
+    spread = np.eye(2) * quality_outliers.LEAST_SPREAD**2
+    for group, own in data.items():
+        least = np.inf
+        for _ in range(200):
+            core = own[rng.choice(len(own), 3, replace=False)]
+            for _ in range(15):
+                away = own - core.mean(0)
+                distance = np.einsum("ij,jk,ik->i", away, np.linalg.inv(np.cov(core.T, ddof=0) + spread), away)
+                core = own[np.argsort(distance)[: int(0.75 * len(own))]]
+            least = min(least, np.linalg.slogdet(np.cov(core.T, ddof=0) + spread)[1])
+        assert found[group] == pytest.approx(least, abs=0.1)
+
+
 def test_small_groups_are_judged_by_larger_ones(spark, texts):
     # Made-up junk in a source and in a language with few documents.
     junk = " ".join(f"w{k}###$$$%%%" for k in range(80))
