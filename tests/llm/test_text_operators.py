@@ -3,6 +3,7 @@
 import os
 import random
 import re
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -188,6 +189,25 @@ def test_url_rules_and_terms(spark):
     assert (found[7].host, found[8].path) == ("", "")
 
 
+def test_url_terms_match_a_search_for_each_term(spark):
+    rng = random.Random(12)
+    terms = [("Casino", 2.0), ("win", 1.0), ("free", 0.5), ("free-win", 0.5), ("é1", 1.5), ("win", 0.2), (None, 9.0), ("", 9.0), ("x", None)]
+    vocabulary = url_filter.read_vocabulary(spark.createDataFrame(terms, "term string, weight double"))
+    assert vocabulary == {"casino": 2, "win": 1, "free": 0.5, "free-win": 0.5, "é1": 1.5}
+    parts = ["casino", "CASINO", "%63asino", "win", "free", "é1", "%C3%A91", "s", "-", "/", ".", "%2F", "_", "%", "%zz"]
+    urls = ["http://a.org/" + "".join(rng.choices(parts, k=rng.randint(1, 7))) for _ in range(400)] + ["http://a.org/" + "free/" * 50_000 + "win", "", None]
+    pages = spark.createDataFrame([(k, x) for k, x in enumerate(urls)], "page_id long, url string")
+    expected = {}
+    for k, url in enumerate(urls):
+        text = unquote(url or "").lower()
+        held = [w for term, w in vocabulary.items() if re.search(rf"(?<![^\W_]){re.escape(term)}(?![^\W_])", text)]
+        expected[k] = "block" if sum(held) >= 2 else "allow"
+    found = url_filter.filter_urls(pages, vocabulary=vocabulary)
+    assert {x.page_id: x.verdict for x in found.collect()} == expected
+    assert len(set(expected.values())) == 2 and url_filter.filter_urls(pages.limit(0)).isEmpty()
+    assert {x.verdict for x in url_filter.filter_urls(pages, vocabulary={}).collect()} == {"allow"}
+
+
 def test_text_statistics_and_outliers(spark, texts):
     plain = [f"{x} tail" for x in texts[:40]] * 2
     rows = quality_outliers.judge_quality(documents(spark, [*plain, "#$% " * 10 + " ".join(f"w{k}###$$$%%%" for k in range(80)), None, "a b c a b c"]))
