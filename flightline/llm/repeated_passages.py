@@ -8,13 +8,15 @@ of their own are done; groups that stay equal to full depth are exactly the repe
    of passage length is represented by the least of its grams, so equal windows always meet.
 2. The second digit is all the bytes of the neighbouring windows with the same representative.
    Where they agree with an earlier document, every one of these windows is repeated.
-3. Windows whose gram occurs in differing surroundings are sorted by all of their bytes. Those of a
-   rare gram travel together, as text; those of a widespread one travel singly, as hashes, so that
+3. Runs of windows whose gram occurs in differing surroundings travel as text to the task of their
+   gram. There every window is sorted by its real bytes, DIGIT of them in each pass. After each pass,
+   groups that a single document has to itself are dropped; what the last pass leaves is repeated.
+   Windows of a widespread gram travel singly instead, with all their bytes as one digit, so that
    they spread over many tasks.
 
-Digits are compared as 64-bit hashes. Positions travel as packed arrays, sorted inside tasks.
-Before each exchange a task settles what it can by itself, so that a passage which is in every
-document reaches the next task only a few times per 16 MB of text.
+Digits of more than DIGIT bytes are compared as 64-bit hashes. Positions travel as packed arrays, sorted
+inside tasks. Before each exchange a task settles what it can by itself, so that a passage which is in
+every document reaches the next task only a few times per 16 MB of text.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import functions as F
 from flightline.llm.word_arrays import byte_hashes, mix, ranges, slices, text_bytes
 
 GRAM = 20
+DIGIT = 8  # bytes by which one pass sorts windows
 PART_BYTES = 8 << 20  # text that one group of documents holds
 BUCKET_BYTES = 12 << 20  # text whose positions one sorting task takes
 SETTLE_BYTES = 16 << 20  # text that a task settles by itself before an exchange
@@ -227,20 +230,40 @@ def _blocks(found: list[tuple], buckets: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(x, kind) for x, kind in zip(rows, kinds, strict=True)], ["bucket", "part", "a", "b", "c"])
 
 
-def _block_windows(table: pa.Table, length: int) -> np.ndarray:
-    """Hash, document and start of every window of whole runs."""
+def _block_windows(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Document and start of every window of whole runs that an earlier document holds too."""
     data, sizes = _unpacked(table, "a", np.uint8), _unpacked(table, "b", np.int64)
     ids, start = _unpacked(table, "c", np.int64).reshape(-1, 2).T
     begin, windows = np.cumsum(sizes) - sizes, sizes - length + 1
-    found = [np.zeros((3, 0), np.int64)]
-    for first in range(0, len(sizes), 10_000):
-        part = slice(first, first + 10_000)
-        origin = begin[first]
-        text = data[origin : begin[part][-1] + sizes[part][-1]]
-        at = ranges(begin[part] - origin, windows[part])
-        offset = np.repeat(start[part] - begin[part] + origin, windows[part])
-        found.append(np.stack([byte_hashes(text)(at, at + length).view(np.int64), np.repeat(ids[part], windows[part]), at + offset]))
-    return np.concatenate(found, axis=1)
+    run = np.repeat(np.arange(len(sizes), dtype=np.int32), windows)
+    at = ranges(begin, windows)
+    later = later_by_digits(data, at, ids[run], length)
+    run = run[later]
+    return ids[run], at[later] - begin[run] + start[run]
+
+
+def later_by_digits(data: np.ndarray, at: np.ndarray, ids: np.ndarray, length: int) -> np.ndarray:
+    """Which of the windows that start ``at`` these places of ``data`` a document with a smaller id holds too.
+
+    A radix sort, most significant digit first: each pass sorts the groups that are left by their next
+    DIGIT bytes (the last pass by the last ones) and drops the new groups that lie in one document only.
+    """
+    left, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for offset in [*range(0, length - DIGIT, DIGIT), length - DIGIT]:
+        if not len(left):
+            break
+        digits = np.ndarray(len(data) - DIGIT + 1, ">u8", data, strides=(1,))
+        digit = digits[at[left] + offset].astype(np.uint64)
+        order = np.lexsort([digit, group])
+        left, group, digit = left[order], group[order], digit[order]
+        new = np.append(True, (group[1:] != group[:-1]) | (digit[1:] != digit[:-1]))
+        starts = np.flatnonzero(new)
+        own = ids[left]
+        shared = np.minimum.reduceat(own, starts) < np.maximum.reduceat(own, starts)
+        kept = np.repeat(shared, np.diff(np.append(starts, len(left))))
+        left, group = left[kept], np.cumsum(new)[kept]
+    order, later = _later_windows(group, ids[left])
+    return left[order][later]
 
 
 def _later_windows(value: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -273,10 +296,10 @@ def _compare_windows(length: int, parts: int):
         table = table.filter(pc.less(table.column("part"), 0))
         single = table.filter(pc.equal(table.column("part"), _SINGLE))
         block = table.filter(pc.equal(table.column("part"), _BLOCK))
-        windows = np.stack([_unpacked(single, name, np.int64) for name in "abc"])
-        value, ids, start = np.concatenate([windows, _block_windows(block, length)], axis=1)
+        value, ids, start = (_unpacked(single, name, np.int64) for name in "abc")
         order, later = _later_windows(value, ids)
-        ids, start = ids[order][later], start[order][later]
+        found = [(ids[order][later], start[order][later]), _block_windows(block, length)]
+        ids, start = (np.concatenate(x) for x in zip(*found, strict=True))
         return pa.concat_tables([passed, pa.Table.from_batches([_spans(np.stack([ids, start, start + length]), parts)], passed.schema)])
 
     return compare
@@ -309,6 +332,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
 
     A byte is removed if it lies in a string of ``length`` bytes that also starts in a document with a
     smaller doc_id, as the texts were given. A null text is empty. Documents without an id stay whole.
+    Rows with the same id count as one document, so that they lose nothing to each other. Texts of any
+    length are searched whole.
     """
     known = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     size = known.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0

@@ -16,7 +16,7 @@ from flightline.llm import near_duplicates as near_duplicates_module
 from flightline.llm.labelled import labelled_sample
 from flightline.llm.near_duplicates import near_duplicates, without_near_duplicates
 from flightline.llm.quality_classifier import fit_quality, quality
-from flightline.llm.repeated_passages import remove_repeated_passages
+from flightline.llm.repeated_passages import later_by_digits, remove_repeated_passages
 from flightline.llm.token_counts import PairMerger, TokenCounter
 from flightline.llm.toxicity import fit_toxicity, toxicity
 
@@ -99,6 +99,23 @@ def test_repeated_passages_match_every_window(spark, texts):
     assert {x.doc_id: bytes(x.rest) for x in found} == expected
 
 
+@pytest.mark.parametrize("length", [20, 24, 50])
+def test_digit_passes_leave_the_repeated_windows(length):
+    rng = random.Random(length)
+    parts = [bytes(rng.choices(b"ab\xc3\xff", k=rng.randint(5, 40))) for _ in range(12)]
+    data = b"".join(rng.choices(parts, k=300))
+    at = [x for x in range(len(data) - length + 1) if rng.random() < 0.8]
+    ids = [rng.choice([-5, 0, 3, 3 << 40]) for _ in at]
+    least = {}
+    for place, own in zip(at, ids, strict=True):
+        window = data[place : place + length]
+        least[window] = min(own, least.get(window, own))
+    expected = [k for k, place in enumerate(at) if ids[k] > least[data[place : place + length]]]
+    found = later_by_digits(np.frombuffer(data, np.uint8), np.array(at), np.array(ids), length)
+    assert sorted(found.tolist()) == expected and 0 < len(expected) < len(at)
+    assert not len(later_by_digits(np.zeros(0, np.uint8), np.zeros(0, np.int64), np.zeros(0, np.int64), length))
+
+
 def test_token_counts_match_the_library():
     tokenizers = pytest.importorskip("tokenizers")
     path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
