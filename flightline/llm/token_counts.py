@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+import sys
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,7 +26,9 @@ from flightline.llm.word_arrays import cuts
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 LOOSE_SPACE = re.compile(r" (?:\s|\Z)")  # a space that doesn't begin a piece
 TABLE_BITS = 21  # slots of the merge table: 2 ** TABLE_BITS
-KNOWN_CHUNKS = 800_000  # chunks whose counts a worker keeps; it starts anew beyond that
+KNOWN_BYTES = 128 << 20  # memory for the chunks whose counts a worker keeps; it starts anew beyond that
+ENTRY_BYTES = 100  # what a kept chunk takes besides its text
+LONG_CHUNK = 100  # letters from which a chunk isn't kept, since it hardly ever comes again
 SLICE_BYTES = 4 << 20  # texts are counted in slices of about this size
 _NEVER = np.iinfo(np.int64).max
 
@@ -129,6 +132,17 @@ class TokenCounter:
         self.merger = merger
         self.spaced: dict[str, int] = {}  # tokens of a chunk with the space before it
         self.plain: dict[str, int] = {}  # tokens of a chunk as it is
+        self.size = 0  # bytes that both take, roughly
+
+    def _remember(self, known: dict[str, int], chunks: list[str], tokens: np.ndarray) -> None:
+        known.update(zip(chunks, tokens.tolist(), strict=True))
+        self.size += sum(map(sys.getsizeof, chunks)) + ENTRY_BYTES * len(chunks)
+
+    def _forget(self, known: dict[str, int], chunks: set[str]) -> None:
+        """Drop the long ones of these chunks."""
+        for chunk in [x for x in chunks if len(x) >= LONG_CHUNK]:
+            del known[chunk]
+            self.size -= sys.getsizeof(chunk) + ENTRY_BYTES
 
     def _learn_spaced(self, chunks: set[str]) -> None:
         """Count new chunks with the space before them; joined by spaces, they are cut as if alone."""
@@ -137,7 +151,7 @@ class TokenCounter:
             pieces = [x.encode() for x in PIECES.findall(" " + " ".join(new))]
             chunk = np.cumsum([x[0] == 32 for x in pieces]) - 1
             tokens = np.bincount(chunk, self.merger.counts(pieces)).astype(np.int64)
-            self.spaced.update(zip(new, tokens.tolist(), strict=True))
+            self._remember(self.spaced, new, tokens)
 
     def _learn_plain(self, chunks: set[str]) -> None:
         """Count new chunks as they are."""
@@ -145,7 +159,7 @@ class TokenCounter:
         cut = [PIECES.findall(chunk) for chunk in new]
         ends = np.cumsum([0, *map(len, cut)])
         tokens = np.cumsum(np.append(0, self.merger.counts([x.encode() for found in cut for x in found])))
-        self.plain.update(zip(new, np.diff(tokens[ends]).tolist(), strict=True))
+        self._remember(self.plain, new, np.diff(tokens[ends]))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """Tokens of each text; 0 for null."""
@@ -166,12 +180,15 @@ class TokenCounter:
             spaced.append(after)
             plain.append(alone)
             extra.append(len(parts) - 1)
-        if len(self.spaced) + len(self.plain) > KNOWN_CHUNKS:
-            self.spaced, self.plain = {}, {}
-        self._learn_spaced(set().union(*spaced))
-        self._learn_plain(set().union(*plain))
+        spaced_chunks, plain_chunks = set().union(*spaced), set().union(*plain)
+        self._learn_spaced(spaced_chunks)
+        self._learn_plain(plain_chunks)
         of_spaced, of_plain = self.spaced.__getitem__, self.plain.__getitem__
         found = [sum(map(of_spaced, a)) + sum(map(of_plain, b)) + c for a, b, c in zip(spaced, plain, extra, strict=True)]
+        self._forget(self.spaced, spaced_chunks)
+        self._forget(self.plain, plain_chunks)
+        if self.size > KNOWN_BYTES:
+            self.spaced, self.plain, self.size = {}, {}, 0
         return np.array(found, dtype=np.int64)
 
 

@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import sys
 from urllib.parse import unquote
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from flightline.llm import decontamination, line_dedup, mixing, quality_outliers, queries, url_filter
+from flightline.llm import decontamination, line_dedup, mixing, quality_outliers, queries, token_counts, url_filter
 from flightline.llm import near_duplicates as near_duplicates_module
 from flightline.llm.labelled import labelled_sample
 from flightline.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -129,6 +130,21 @@ def test_token_counts_match_the_library():
     assert counter.count(pa.array([*odd, None])).tolist() == [*expected, 0]
 
 
+def test_remembered_chunks_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(token_counts, "KNOWN_BYTES", 200_000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE), encoding="utf-8") as file:
+        counter = TokenCounter(PairMerger(file.read()))
+    rng = random.Random(4)
+    for _ in range(20):
+        unspaced = ["".join(chr(rng.randrange(0x4E00, 0x9FA5)) for _ in range(3000)) for _ in range(5)]
+        words = [" ".join("".join(rng.choices("abcdef", k=6)) for _ in range(100)) for _ in range(5)]
+        again = counter.count(pa.array([*unspaced, *words])), counter.count(pa.array([*unspaced, *words]))
+        assert (again[0] == again[1]).all()
+        kept = [*counter.spaced, *counter.plain]
+        assert counter.size == sum(sys.getsizeof(x) + token_counts.ENTRY_BYTES for x in kept) <= 200_000
+        assert max(map(len, kept), default=0) < token_counts.LONG_CHUNK
+
+
 def test_lines_go_after_their_first_copy(spark):
     block = [f"shared line {k}" for k in range(6)]
     texts = ["\n".join(["first", *block]), "\n".join(["own", *block, "", "end"]), "\n".join(block[:2]), None, ""]
