@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from flightline.functions.reading import read_date, read_double, read_int, read_string
+from flightline.sources.files import apply_types
 
 
 def _apply(spark, fn, values):
@@ -47,3 +48,18 @@ def test_cast_only_spellings_are_rejected(spark):
     assert _apply(spark, read_double, ["7d", "1.0f", "Infinity", "-inf", "0x1p3", "+.5", "-5.", "1.5E-3"]) == \
         [None, None, None, None, None, 0.5, -5.0, 0.0015]
     assert _apply(spark, read_int, ["-5.", ".0", "+", "7.0.0", "1e3", "7.00"]) == [-5, None, None, None, None, 7]
+
+
+def test_typing_keeps_generated_methods_compilable(spark):
+    key = "spark.sql.codegen.hugeMethodLimit"
+    raw = spark.createDataFrame([("7",)], "CANCELLED string")
+    before = spark.conf.get(key, None)
+    try:
+        spark.conf.unset(key)
+        apply_types(raw, [("CANCELLED", "int")])
+        assert spark.conf.get(key) == "8000"
+        spark.conf.set(key, "9000")  # a session's own choice stays
+        apply_types(raw, [("CANCELLED", "int")])
+        assert spark.conf.get(key) == "9000"
+    finally:
+        spark.conf.unset(key) if before is None else spark.conf.set(key, before)
