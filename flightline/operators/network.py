@@ -67,6 +67,7 @@ def connected_components(spark: SparkSession, routes: DataFrame) -> DataFrame:
     itself and its neighbours; it stops when no label changes.  Rounds are
     bounded by the graph's diameter.
     """
+    routes = checkpoint_frame(routes, spark)  # used several times; the flights behind it are read once
     pairs = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     edges = pairs.select("src", "dst").union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))) \
         .distinct()
@@ -144,8 +145,8 @@ def pagerank(spark: SparkSession, routes: DataFrame, damping: float = 0.85, rel_
     relative change and the next round's dangling mass, and the loop stops when
     the change falls below ``rel_tol``.  Scores are positive and sum to 1.
     """
-    nodes = airport_nodes(routes)
-    nodes = checkpoint_frame(nodes, spark)
+    routes = checkpoint_frame(routes, spark)  # used several times; the flights behind it are read once
+    nodes = checkpoint_frame(airport_nodes(routes), spark)
     m = nodes.count()
     valid = routes.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
     out_w = valid.groupBy("src").agg(F.sum("flights").alias("W"))

@@ -94,3 +94,16 @@ def test_heavy_hitters(spark, sf_small):
     assert {k for k, v in exact.items() if v >= s * n} <= set(got)
     assert not {k for k, v in exact.items() if v < 0.8 * s * n} & set(got)
     assert all(abs(got[k] - exact[k]) <= 0.1 * s * n for k in got)
+
+
+@pytest.mark.parametrize("job", [NET.connected_components, NET.pagerank])
+def test_routes_are_computed_once(spark, routes, job):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(spark, routes.mapInPandas(count, routes.schema)).collect()
+    assert read.value == len(ROUTES)
