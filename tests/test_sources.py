@@ -98,3 +98,13 @@ def test_jdbc_options_and_write_errors(spark, sf_small):
     # No driver is registered for this URL, so the write fails before any connection is tried.
     with pytest.raises(StoreError, match="airlines_data"):
         write_jdbc(df, "jdbc:nodriver://localhost/db", "airlines_data")
+
+
+def test_one_task_reads_a_bounded_part_of_the_flights(spark, sf_small):
+    limit = "spark.sql.files.maxPartitionBytes"
+    fresh, chosen = spark.newSession(), spark.newSession()
+    chosen.conf.set(limit, "1048576")
+    for session in (fresh, chosen):
+        tables.load_flights(session, sf_small)
+    assert int(fresh.conf.get(limit)) == 16 << 20
+    assert chosen.conf.get(limit) == "1048576"
