@@ -142,6 +142,23 @@ def exported_airline_hours(spark: SparkSession, data_dir: str, store=None) -> Da
         raise StoreError(f"query on table {store.table} failed: {err}") from err
 
 
+def _laid_out_by_date(rows: DataFrame, num_files: int) -> DataFrame:
+    return rows.repartitionByRange(num_files, F.col("DATE"), F.xxhash64(*rows.columns))
+
+
+def enriched_by_date(spark: SparkSession, data_dir: str, num_files: int) -> DataFrame:
+    """The enriched flights, range-partitioned on (DATE, row hash).
+
+    Joins to broadcast lookups keep the partitions, so the flights are laid out before they get the lookups' columns,
+    which would triple the shuffled data. Lookups too large for that are joined first.
+    """
+    flights = tables.clean_flights(spark, data_dir)
+    airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
+    if joins.is_small(airports) and joins.is_small(airlines):
+        return joins.enrich_flights(_laid_out_by_date(flights, num_files), airports, airlines)
+    return _laid_out_by_date(joins.enrich_flights(flights, airports, airlines), num_files)
+
+
 def write_enriched_partitioned(spark: SparkSession, data_dir: str, output: str | None = None,
                                num_files: int | None = None, max_rows_per_file: int = 5_000_000) -> DataFrame:
     """Write the enriched flights as Parquet partitioned by DATE, replacing earlier output.
@@ -156,9 +173,7 @@ def write_enriched_partitioned(spark: SparkSession, data_dir: str, output: str |
     """
     output = output or f"{checkpoint_root(spark)}/enriched_flights_by_date"
     num_files = num_files or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    enriched = tables.enrich_flights(spark, data_dir)
-    row_hash = F.xxhash64(*[F.col(c) for c in S.ENRICHED_COLUMNS]).alias("_h")
-    laid_out = enriched.repartitionByRange(num_files, F.col("DATE"), row_hash)
+    laid_out = enriched_by_date(spark, data_dir, num_files)
     laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static").option("maxRecordsPerFile", max_rows_per_file) \
         .partitionBy("DATE").parquet(output)
     back = spark.read.schema(S.ENRICHED_SCHEMA).parquet(output)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from flightline.plans import analytics, reports, tables
+from flightline.plans import analytics, export, reports, tables
 
 
 def plan(df) -> str:
@@ -48,3 +48,10 @@ def test_export_merges_through_bounded_fan_in(spark, sf_small):
     assert "TakeOrderedAndProject" in p
     assert p.count("Filter (_pos") == 2
     assert "Exchange hashpartitioning(DATE" in p
+
+
+def test_flights_are_laid_out_by_date_before_they_get_lookup_columns(spark, sf_small):
+    p = plan(export.enriched_by_date(spark, sf_small, 4))
+    layout = p.index("Exchange rangepartitioning(DATE")
+    assert 0 < p.rindex("BroadcastHashJoin") < layout
+    assert "hashpartitioning" not in p[:p.index("BroadcastHashJoin")]
