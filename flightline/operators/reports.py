exported_airline_hours: read the flights once for the four small reports

Symptom: exported_airline_hours read the stored flights, and joined them to the lookups, once for each report of the batch job.
Evidence: over 7 million flights the job read 62,720,335 rows; the mean delay by airline, the cancelled share by airport (twice) and early departures by day part took one pass each.
Fix: one pass with grouping sets groups the flights by airline, by airport and by day part, and these four reports are worked out from its few rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2900 -> 2693 s, shuffle 10.20 -> 10.05 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 3.06 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 570 -> 336 MB; at 6 GB of input CPU 14736 -> 12425 s, shuffle 55.98 -> 55.83 GB, spill 53.42 -> 0.00 GB, read 28.39 -> 18.48 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 1040 -> 570 MB; with hot keys, at 1 GB of input CPU 2868 -> 2475 s, shuffle 10.14 -> 10.00 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.08 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 570 -> 336 MB.

@@ -10,7 +10,7 @@ a bounded ``TakeOrderedAndProject``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from flightline import schema as S
@@ -48,27 +48,52 @@ def filter_by_delay(df: DataFrame, direction: str = "early") -> DataFrame:
 
 # ---------------------------------------------------------------- the job's own reports
 
-def airline_avg_delay(enriched: DataFrame) -> DataFrame:
+def grouped_flights(enriched: DataFrame) -> DataFrame:
+    """Flights grouped by airline, by departure airport and by day part, all in one pass.
+
+    ``grouped_by`` names the column that a row is about, ``flights`` is the number of its flights and DEPARTURE_DELAY
+    the sum of their delays. Cancelled flights stay apart from others, and early departures from late ones, so the sum
+    has the sign of each delay in it. The reports below give the same results from these few rows, passed as ``grouped``.
+    """
+    names = ["Airline_Name", "Origin_Airport_Name", "DAY_PART"]
+    apart = {"CANCELLED": cancelled_flag().cast("int"), "_direction": F.signum("DEPARTURE_DELAY")}
+    flights = enriched.select(*names, F.col("DEPARTURE_DELAY").alias("_delay"), *[c.alias(k) for k, c in apart.items()])
+    grouped = flights.groupingSets([[name, *apart] for name in names], *names, *apart).agg(
+        *[F.grouping(name).alias(f"_all_{name}") for name in names],
+        F.count(F.lit(1)).alias("flights"), F.sum("_delay").alias("DEPARTURE_DELAY"))
+    grouped_by = F.coalesce(*[F.when(F.col(f"_all_{name}") == 0, name) for name in names])
+    return grouped.select(grouped_by.alias("grouped_by"), *names, "CANCELLED", "flights", "DEPARTURE_DELAY")
+
+
+def _by(name: str, flights: DataFrame, grouped: bool) -> GroupedData:
+    return (flights.where(F.col("grouped_by") == name) if grouped else flights).groupBy(name)
+
+
+def airline_avg_delay(enriched: DataFrame, grouped: bool = False) -> DataFrame:
     """Mean departure delay per airline name, every row counted, not rounded."""
-    return enriched.groupBy("Airline_Name").agg(F.avg("DEPARTURE_DELAY").alias("avg_departure_delay"))
+    delay = F.col("DEPARTURE_DELAY")
+    mean = F.sum(delay) / F.sum(F.when(delay.isNotNull(), F.col("flights"))) if grouped else F.avg(delay)
+    return _by("Airline_Name", enriched, grouped).agg(mean.alias("avg_departure_delay"))
 
 
-def top_delayed_airlines(enriched: DataFrame, n: int | None = 5) -> DataFrame:
+def top_delayed_airlines(enriched: DataFrame, n: int | None = 5, grouped: bool = False) -> DataFrame:
     """Airline names by mean departure delay, highest first; ties to the smaller name."""
-    ranked = airline_avg_delay(enriched).orderBy(F.desc("avg_departure_delay"), F.asc("Airline_Name"))
+    ranked = airline_avg_delay(enriched, grouped).orderBy(F.desc("avg_departure_delay"), F.asc("Airline_Name"))
     return ranked.limit(n) if n is not None else ranked
 
 
-def airport_cancellation_rate(enriched: DataFrame) -> DataFrame:
+def airport_cancellation_rate(enriched: DataFrame, grouped: bool = False) -> DataFrame:
     """Per departure airport name: flights, cancelled flights and the cancelled percentage."""
-    agg = enriched.groupBy("Origin_Airport_Name").agg(
-        F.count(F.lit(1)).alias("total"), _count_if(cancelled_flag()).alias("cancelled"))
+    total, cancelled = F.count(F.lit(1)), _count_if(cancelled_flag())
+    if grouped:
+        total, cancelled = F.sum("flights"), F.sum(F.when(cancelled_flag(), F.col("flights")).otherwise(0))
+    agg = _by("Origin_Airport_Name", enriched, grouped).agg(total.alias("total"), cancelled.alias("cancelled"))
     return agg.withColumn("per_cancelled", percentage("cancelled", "total"))
 
 
-def top_cancellation_airports(enriched: DataFrame, n: int | None = 10) -> DataFrame:
+def top_cancellation_airports(enriched: DataFrame, n: int | None = 10, grouped: bool = False) -> DataFrame:
     """Departure airports by cancelled percentage, highest first; ties to the smaller name."""
-    ranked = airport_cancellation_rate(enriched).select("Origin_Airport_Name", "per_cancelled") \
+    ranked = airport_cancellation_rate(enriched, grouped).select("Origin_Airport_Name", "per_cancelled") \
         .orderBy(F.desc("per_cancelled"), F.asc("Origin_Airport_Name"))
     return ranked.limit(n) if n is not None else ranked
 
@@ -91,10 +116,10 @@ def day_part_listing(enriched: DataFrame) -> DataFrame:
         F.asc_nulls_last("Origin_Airport_Name"))
 
 
-def day_part_delay_counts(enriched: DataFrame, direction: str = "early") -> DataFrame:
+def day_part_delay_counts(enriched: DataFrame, direction: str = "early", grouped: bool = False) -> DataFrame:
     """Early (or late) departures per day part, most first: the day-part chart's data."""
-    return filter_by_delay(enriched, direction).groupBy("DAY_PART") \
-        .agg(F.count(F.lit(1)).alias("count_day_part")) \
+    flights = F.sum("flights") if grouped else F.count(F.lit(1))
+    return _by("DAY_PART", filter_by_delay(enriched, direction), grouped).agg(flights.alias("count_day_part")) \
         .orderBy(F.desc("count_day_part"), F.asc("DAY_PART"))
 
 

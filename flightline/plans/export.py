@@ -93,9 +93,10 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
 
     The flights are read, typed and deduplicated once and kept as Parquet in the shared folder. Stage counts,
     reports and the export start from that copy and read only the columns they need; what remains to be done
-    for them, filling and the joins to the lookups, needs no shuffle. Counts, reports and chart data are written
-    below ``reports_dir``, one folder each, replacing those of earlier runs. The export comes last, so a report
-    that fails leaves the earlier export in place.
+    for them, filling and the joins to the lookups, needs no shuffle. The four reports by airline, airport or day part
+    share one pass, which groups the flights by each of them. Counts, reports and chart data are written below
+    ``reports_dir``, one folder each, replacing those of earlier runs. The export comes last, so a report that fails
+    leaves the earlier export in place.
     """
     store = store or default_store(spark)
     reports_dir = reports_dir or f"{checkpoint_root(spark)}/reports"
@@ -103,14 +104,15 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
     clean = cleaning.fill_numeric_nulls(cleaning.drop_blank_rows(counted.drop("_copies")))
     airports, airlines = tables.clean_airports(spark, data_dir), tables.clean_airlines(spark, data_dir)
     enriched = joins.enrich_flights(clean, airports, airlines)
+    grouped = stored(R.grouped_flights(enriched), "grouped-flights")
     reports = {
         "cleaning_funnel": quality.cleaning_funnel(spark, data_dir, counted),
-        "top_delayed_airlines": R.top_delayed_airlines(enriched),
-        "airport_cancellation_rate": R.airport_cancellation_rate(enriched),
-        "top_cancellation_airports": R.top_cancellation_airports(enriched),
+        "top_delayed_airlines": R.top_delayed_airlines(grouped, grouped=True),
+        "airport_cancellation_rate": R.airport_cancellation_rate(grouped, grouped=True),
+        "top_cancellation_airports": R.top_cancellation_airports(grouped, grouped=True),
         "long_haul_listing": R.long_haul_listing(enriched),
         "day_part_listing": R.day_part_listing(enriched),
-        "day_part_early_counts": R.day_part_delay_counts(enriched, "early"),
+        "day_part_early_counts": R.day_part_delay_counts(grouped, "early", grouped=True),
     }
     for name, report in reports.items():
         report.write.mode("overwrite").parquet(f"{reports_dir}/{name}")

@@ -5,7 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from flightline import schema as S
+from flightline.operators import reports as R
 from flightline.plans import export, quality, reports, tables
+from flightline.session import stored
 from flightline.sources.stores import CatalogTable
 from tests.helpers import frame_rows, rows_equal
 
@@ -56,3 +58,27 @@ def test_quarantine_outputs(spark, sf_small, scratch):
     assert accepted.count() + quarantined.count() == raw_rows
     assert quarantined.where(F.col("reason") == "blank").count() > 0
     assert set(quarantined.columns) == set(S.FLIGHT_COLUMNS) | {"reason"}
+
+
+def test_grouped_flights_give_the_same_reports(spark):
+    # Made up: several names that are missing, delays that are missing or not a number, and rows that come twice.
+    rows = [("Blue", "Main", "Night", 0, -2.5), ("Blue", "Main", "Night", 1, 4.0), ("Blue", "Main", "Night", 1, 4.0), ("Blue", "Main", "Morning", 0, 0.0),
+            ("Red", "Main", "Morning", None, -1.0), ("Red", None, None, 2, None), (None, "Side", "Night", 0, 7.0), (None, None, "Night", 1, -3.0),
+            ("Odd", "Side", "Evening", 0, float("nan")), ("Odd", "Side", "Evening", 0, -1.0), ("None", "Side", "Unknown", 1, None)]
+    columns = "Airline_Name string, Origin_Airport_Name string, DAY_PART string, CANCELLED int, DEPARTURE_DELAY double"
+    early, late = (lambda df, k=k, **how: R.day_part_delay_counts(df, k, **how) for k in ("early", "late"))
+    for flights in [spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)]:
+        grouped = R.grouped_flights(flights)
+        for report in [R.airline_avg_delay, R.airport_cancellation_rate, R.top_delayed_airlines, R.top_cancellation_airports, early, late]:
+            found, want = report(grouped, grouped=True), report(flights)
+            assert found.dtypes == want.dtypes
+            assert rows_equal(frame_rows(found), frame_rows(want), ordered=report in (R.top_delayed_airlines, R.top_cancellation_airports, early, late))
+
+
+def test_small_reports_share_one_pass(spark, sf_small, scratch, monkeypatch):
+    kept = []
+    monkeypatch.setattr(export, "stored", lambda rows, name: kept.append(name) or stored(rows, name))
+    result = export.flight_reports_task(spark, sf_small, CatalogTable(spark, "grouped_export", os.path.join(scratch, "grouped_export")), n=10)
+    assert "grouped-flights" in kept
+    for name in ["airport_cancellation_rate", "top_cancellation_airports", "day_part_early_counts"]:
+        assert rows_equal(frame_rows(result.reports[name]), frame_rows(getattr(reports, name)(spark, sf_small)))
