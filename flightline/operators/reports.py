@@ -49,13 +49,13 @@ def filter_by_delay(df: DataFrame, direction: str = "early") -> DataFrame:
 # ---------------------------------------------------------------- the job's own reports
 
 def grouped_flights(enriched: DataFrame) -> DataFrame:
-    """Flights grouped by airline, by departure airport and by day part, all in one pass.
+    """Flights grouped by airline, by departure airport, by day part and by date, all in one pass.
 
     ``grouped_by`` names the column that a row is about, ``flights`` is the number of its flights and DEPARTURE_DELAY
     the sum of their delays. Cancelled flights stay apart from others, and early departures from late ones, so the sum
     has the sign of each delay in it. The reports below give the same results from these few rows, passed as ``grouped``.
     """
-    names = ["Airline_Name", "Origin_Airport_Name", "DAY_PART"]
+    names = ["Airline_Name", "Origin_Airport_Name", "DAY_PART", "DATE"]
     apart = {"CANCELLED": cancelled_flag().cast("int"), "_direction": F.signum("DEPARTURE_DELAY")}
     flights = enriched.select(*names, F.col("DEPARTURE_DELAY").alias("_delay"), *[c.alias(k) for k, c in apart.items()])
     grouped = flights.groupingSets([[name, *apart] for name in names], *names, *apart).agg(
@@ -172,7 +172,16 @@ def first_rows_per_partition(df: DataFrame, order: list[Column], n: int) -> Data
     return ranked.where(F.col("_pos") < n).drop("_pos")
 
 
-def export_slice(enriched: DataFrame, n: int | None = 10000, fan_in: int = EXPORT_FAN_IN) -> DataFrame:
+def flights_of_first_dates(enriched: DataFrame, grouped: DataFrame, n: int) -> DataFrame:
+    """The flights up to the date by which there are ``n``, or all flights if those with a date are fewer."""
+    dates = _by("DATE", grouped.where("DATE IS NOT NULL"), True).agg(F.sum("flights").alias("flights"))
+    so_far = dates.select("DATE", F.sum("flights").over(Window.orderBy("DATE")).alias("so_far"))
+    last = so_far.where(F.col("so_far") >= n).agg(F.min("DATE").cast("string")).first()[0]
+    return enriched if last is None else enriched.where(F.col("DATE") <= F.lit(last).cast("date"))
+
+
+def export_slice(enriched: DataFrame, n: int | None = 10000, fan_in: int = EXPORT_FAN_IN,
+                 grouped: DataFrame | None = None) -> DataFrame:
     """The first ``n`` enriched rows in the total export order (all rows when ``n`` is None).
 
     A three-level top-n.  A plain sort-then-limit sends the top ``n`` of every
@@ -182,10 +191,15 @@ def export_slice(enriched: DataFrame, n: int | None = 10000, fan_in: int = EXPOR
     then sees at most ``fan_in * n`` rows.  The global top ``n`` survives every
     level, and rows equal in all columns are interchangeable, so the result is
     the multiset a global sort would give.
+
+    The order starts with the date. Where the same flights are at hand as :func:`grouped_flights`, their number per
+    date tells which dates can be in the result, and only flights of these are joined and sorted.
     """
     order = export_order()
     if n is None:
         return enriched.orderBy(*order)
+    if grouped is not None:
+        enriched = flights_of_first_dates(enriched, grouped, n)
     level1 = first_rows_per_partition(enriched, order, n)
     level2 = first_rows_per_partition(level1.repartition(fan_in, *S.ENRICHED_COLUMNS), order, n)
     return level2.orderBy(*order).limit(n)

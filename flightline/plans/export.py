@@ -120,7 +120,7 @@ def flight_reports_task(spark: SparkSession, data_dir: str, store=None, n: int =
     counts = reports.pop("cleaning_funnel")
     for row in counts.collect():
         log.info("rows %s/%s: %d", row.table_name, row.stage, row.row_count)
-    store.replace(R.export_slice(enriched, n), num_partitions=8)
+    store.replace(R.export_slice(enriched, n, grouped=grouped), num_partitions=8)
     return BatchResult(counts, reports, typed_like(store.read(), S.ENRICHED_SCHEMA))
 
 

@@ -67,7 +67,7 @@ def test_grouped_flights_give_the_same_reports(spark):
             ("Odd", "Side", "Evening", 0, float("nan")), ("Odd", "Side", "Evening", 0, -1.0), ("None", "Side", "Unknown", 1, None)]
     columns = "Airline_Name string, Origin_Airport_Name string, DAY_PART string, CANCELLED int, DEPARTURE_DELAY double"
     early, late = (lambda df, k=k, **how: R.day_part_delay_counts(df, k, **how) for k in ("early", "late"))
-    for flights in [spark.createDataFrame(rows, columns), spark.createDataFrame([], columns)]:
+    for flights in [df.withColumn("DATE", F.lit("2025-01-01").cast("date")) for df in (spark.createDataFrame(rows, columns), spark.createDataFrame([], columns))]:
         grouped = R.grouped_flights(flights)
         for report in [R.airline_avg_delay, R.airport_cancellation_rate, R.top_delayed_airlines, R.top_cancellation_airports, early, late]:
             found, want = report(grouped, grouped=True), report(flights)
@@ -82,3 +82,16 @@ def test_small_reports_share_one_pass(spark, sf_small, scratch, monkeypatch):
     assert "grouped-flights" in kept
     for name in ["airport_cancellation_rate", "top_cancellation_airports", "day_part_early_counts"]:
         assert rows_equal(frame_rows(result.reports[name]), frame_rows(getattr(reports, name)(spark, sf_small)))
+
+
+def test_export_sorts_only_dates_that_it_can_hold(spark, sf_small):
+    # Made up: the first date becomes the year 0, flights with a number that 7 divides lose their date, and some come twice.
+    flights = tables.enrich_flights(spark, sf_small).where("DATE < '2025-01-20'").withColumn("DATE", F.expr(
+        "CASE WHEN FLIGHT_NUMBER % 7 = 0 THEN NULL WHEN DATE = '2025-01-01' THEN DATE'0000-01-01' ELSE DATE END"))
+    flights = stored(flights.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("FLIGHT_NUMBER") % 2))).drop("copy"), "dated-flights")
+    grouped, dated, total = R.grouped_flights(flights).localCheckpoint(), flights.where("DATE IS NOT NULL").count(), flights.count()
+    assert R.flights_of_first_dates(flights, grouped, 5).count() < dated < total
+    for n in [0, 1, 5, dated, dated + 1, total + 1]:
+        text = [F.col(c).cast("string") for c in S.ENRICHED_COLUMNS]
+        found, want = (R.export_slice(flights, n, grouped=g).select(*text) for g in (grouped, None))
+        assert frame_rows(found) == frame_rows(want)
